@@ -1,0 +1,50 @@
+"""Bounded-memory summaries for monitoring at scale."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(col: str, counters: int):
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[col]
+            total += len(values)
+            summary = summary.add(values.dropna().value_counts(), fill_value=0)
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame(
+            {
+                "key": pd.Series(list(summary.index) + [None], dtype="object"),
+                "n": pd.Series(list(summary.astype("int64")) + [0], dtype="int64"),
+                "total": pd.Series([0] * len(summary) + [total], dtype="int64"),
+            }
+        )
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, col: str, share: float, counters: int = 4000) -> DataFrame:
+    """Keys of ``col`` holding at least ``share`` of the rows, with approximate counts.
+
+    Each partition keeps a Misra-Gries summary of at most ``counters`` keys (Arrow
+    batches counted with pandas); the summaries are merged by a sum per key. A merged
+    estimate undercounts by at most N/(counters+1), so keys are kept when the estimate
+    reaches share*N minus that bound: every key at or above the share is returned, and
+    no key below share*N - 2N/(counters+1). NULL keys count in N only.
+    """
+    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        _misra_gries(col, counters), "key string, n bigint, total bigint"
+    )
+    merged = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    total = merged.agg(F.sum("total").alias("_total")).withColumn("_one", F.lit(1))
+    keys = merged.where(F.col("key").isNotNull()).withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    bound = F.col("_total") / F.lit(counters + 1)
+    return keys.where(F.col("n") >= F.col("_total") * F.lit(share) - bound).select(
+        F.col("key").alias(col), F.col("n").cast("bigint").alias("n_rows")
+    )
