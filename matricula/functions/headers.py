@@ -21,22 +21,29 @@ def normalize_header_list(headers: Column | str) -> Column:
     return F.transform(headers, normalize_header)
 
 
-def alias_track_column(names: Column) -> Column:
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def alias_track_column(names: Column | str) -> Column:
     """Rename the track alias to the plain track name; the alias wins when both exist."""
+    names = _col(names)
     both = F.array_contains(names, TRACK_ALIAS) & F.array_contains(names, TRACK_COLUMN)
     kept = F.when(both, F.filter(names, lambda x: x != F.lit(TRACK_COLUMN))).otherwise(names)
     return F.transform(kept, lambda x: F.when(x == F.lit(TRACK_ALIAS), F.lit(TRACK_COLUMN)).otherwise(x))
 
 
-def track_source(names: Column) -> Column:
+def track_source(names: Column | str) -> Column:
     """Which normalized header supplies the track key, or NULL when neither exists."""
+    names = _col(names)
     return (
         F.when(F.array_contains(names, TRACK_ALIAS), F.lit(TRACK_ALIAS))
         .when(F.array_contains(names, TRACK_COLUMN), F.lit(TRACK_COLUMN))
     )
 
 
-def header_collisions(names: Column) -> Column:
+def header_collisions(names: Column | str) -> Column:
     """Sorted distinct names that occur more than once in the list."""
+    names = _col(names)
     repeated = F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1)
     return F.array_sort(F.array_distinct(repeated))

@@ -16,7 +16,7 @@ def _pick(df: DataFrame, key: str, order: Column, agg) -> DataFrame:
     picked = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(agg(F.struct(order.alias("_order"), *[F.col(c) for c in cols])).alias("_row"))
+        .agg(agg(F.struct(order.alias("__order"), *[F.col(c) for c in cols])).alias("_row"))
     )
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
