@@ -56,6 +56,7 @@ def year_load(staged: DataFrame) -> EntityLoad:
     data = over_limit_columns(ANNEES.limits)
     rows = years.select(
         "annee",
+        "_order",
         F.lit(None).cast("string").alias("description"),
         F.col("_order.src_file").alias("src_file"),
         F.col("_order.src_row").alias("src_row"),

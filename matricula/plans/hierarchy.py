@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matricula.functions.numbers import nullable_int, nullable_int_error
 from matricula.functions.text import clean_text, normalize_key, normalize_nulls
@@ -166,8 +167,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def empty_load(spark: SparkSession, name: str) -> EntityLoad:
     spec = TABLES[name]
-    schema = spec.schema.add("_status", "string").add("_columns", "array<string>")
-    schema = schema.add("src_file", "string").add("src_row", "bigint")
+    schema = spec.schema.add("_status", T.StringType()).add("_columns", T.ArrayType(T.StringType()))
+    schema = schema.add("src_file", T.StringType()).add("src_row", T.LongType())
     return EntityLoad(spec, spark.createDataFrame([], schema), empty_counts(spark))
 
 

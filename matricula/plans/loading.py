@@ -302,3 +302,54 @@ def all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """The all-or-nothing outcome of the hierarchy stage over the folder's sheets."""
     sheets = Sheets.read(spark, folder)
     return all_or_nothing_report({"given": (sheets.institutions, sheets.hierarchy)})
+
+
+# Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
+from matricula.plans.duck import with_load  # noqa: E402
+
+ENROLMENT_STATUS_COUNTS_SQL = with_load(
+    """SELECT s.status, CAST(count(e.status) AS BIGINT) AS n
+FROM (VALUES ('skipped'), ('data'), ('fk'), ('superseded'), ('unique'), ('accepted')) AS s(status)
+LEFT JOIN enr_status e ON e.status = s.status GROUP BY s.status"""
+)
+ACCEPTED_STUDENTS_SQL = with_load(
+    """SELECT code_etudiant, numero_inscription, nom, prenoms, sexe, naissance_date, naissance_lieu, nationalite,
+       bacc_annee, bacc_serie, bacc_centre, adresse, telephone, mail, cin, cin_date, cin_lieu
+FROM stu_status WHERE status = 'accepted'"""
+)
+ACCEPTED_YEARS_SQL = with_load("SELECT annee, CAST(NULL AS VARCHAR) AS description FROM years WHERE NOT bad")
+ACCEPTED_ENROLMENTS_SQL = with_load(
+    """SELECT code_inscription, code_etudiant, annee_universitaire, id_parcours, niveau, formation
+FROM enr_status WHERE status = 'accepted'"""
+)
+ENROLMENT_ROW_STATUS_SQL = with_load(
+    """SELECT src_file, src_row, code_inscription, status, status IN ('data', 'fk', 'unique') AS quarantined
+FROM enr_status"""
+)
+ERROR_CLASS_COUNTS_SQL = with_load(
+    """SELECT g.entity, g.error_class, CAST(count(x.status) AS BIGINT) AS n
+FROM (SELECT * FROM (VALUES ('etudiants'), ('inscriptions')) AS a(entity),
+                    (VALUES ('fk'), ('unique'), ('data'), ('other')) AS b(error_class)) g
+LEFT JOIN (SELECT 'etudiants' AS entity, status FROM stu_status
+           UNION ALL SELECT 'inscriptions', status FROM enr_status) x
+  ON x.entity = g.entity AND x.status = g.error_class
+GROUP BY g.entity, g.error_class"""
+)
+ACCEPTED_INSTITUTIONS_SQL = with_load(
+    """SELECT id_institution, nom, type_institution, CAST(NULL AS VARCHAR) AS description
+FROM inst_status WHERE status = 'accepted' AND (SELECT ok FROM group1)"""
+)
+ACCEPTED_FACULTIES_SQL = with_load(
+    "SELECT code, label, CAST(NULL AS VARCHAR) AS description, id_institution FROM fac_status WHERE status = 'accepted'"
+)
+ACCEPTED_DOMAINS_SQL = with_load(
+    "SELECT code, label, CAST(NULL AS VARCHAR) AS description FROM dom_status WHERE status = 'accepted'"
+)
+ACCEPTED_PROGRAMMES_SQL = with_load(
+    """SELECT id_mention, code_mention, label, CAST(NULL AS VARCHAR) AS description, composante_code, domaine_code
+FROM men_status WHERE status = 'accepted'"""
+)
+ACCEPTED_TRACKS_SQL = with_load(
+    """SELECT id_parcours, code_parcours, label, CAST(NULL AS VARCHAR) AS description, mention_id, date_creation, date_fin
+FROM par_status WHERE status = 'accepted'"""
+)
