@@ -38,6 +38,9 @@ def heavy_hitters(df: DataFrame, col: str, share: float, counters: int = 4000) -
     reaches share*N minus that bound: every key at or above the share is returned, and
     no key below share*N - 2N/(counters+1). NULL keys count in N only.
     """
+    from matricula.session import ship_package
+
+    ship_package(df.sparkSession)
     parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _misra_gries(col, counters), "key string, n bigint, total bigint"
     )

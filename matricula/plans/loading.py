@@ -353,3 +353,12 @@ ACCEPTED_TRACKS_SQL = with_load(
     """SELECT id_parcours, code_parcours, label, CAST(NULL AS VARCHAR) AS description, mention_id, date_creation, date_fin
 FROM par_status WHERE status = 'accepted'"""
 )
+
+
+def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery of a full load into an empty database: per table, in parent-first
+    order, how many rows would be inserted and updated (see ``matricula.sinks.jdbc``)."""
+    from matricula.sinks.jdbc import delivery_plan, plan_summary
+
+    result = empty_load(spark, folder)
+    return plan_summary(spark, delivery_plan(result.tables, {}))
