@@ -157,3 +157,64 @@ def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01, cou
     sheet = read_table(spark, folder, "enrolment_sheet")
     keys = sheet.select(normalize_key("id_parcours_caractere").alias("key"))
     return heavy_hitters(keys, "key", share, counters).withColumnRenamed("key", "id_parcours")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+from matricula.plans import duck as _d  # noqa: E402
+
+PARENT_CHAIN_SQL = _d.with_load(
+    "SELECT code_inscription, id_parcours, id_mention, composante_code, domaine_code, id_institution, institution_nom FROM chain"
+)
+TRACK_LISTS_SQL = _d.with_load(
+    """SELECT m.id_mention, COALESCE(list_sort(list_distinct(list(p.id_parcours) FILTER (WHERE p.id_parcours IS NOT NULL))), []) AS tracks,
+  CAST(len(COALESCE(list_distinct(list(p.id_parcours) FILTER (WHERE p.id_parcours IS NOT NULL)), [])) AS INTEGER) AS n_tracks
+FROM men_w m LEFT JOIN par_w p ON p.mention_id = m.id_mention GROUP BY m.id_mention"""
+)
+ENROLMENTS_BY_PROGRAMME_SQL = _d.with_load(
+    """SELECT c.id_institution, c.composante_code, c.id_mention, e.annee_universitaire, e.niveau,
+  CAST(count(*) AS BIGINT) AS n_enrolments, CAST(count(DISTINCT e.code_etudiant) AS BIGINT) AS n_students
+FROM accepted_enr e JOIN chain c USING (code_inscription) GROUP BY ALL"""
+)
+STUDENTS_PER_INSTITUTION_YEAR_SQL = _d.with_load(
+    """SELECT c.id_institution, e.annee_universitaire, CAST(count(DISTINCT e.code_etudiant) AS BIGINT) AS n_students,
+  CAST(count(*) AS BIGINT) AS n_enrolments
+FROM accepted_enr e JOIN chain c USING (code_inscription) GROUP BY ALL"""
+)
+STUDENT_HISTORY_SQL = _d.with_load(
+    """SELECT s.code_etudiant,
+  COALESCE(list(struct_pack(annee_universitaire := e.annee_universitaire, niveau := e.niveau, id_parcours := e.id_parcours,
+       code_inscription := e.code_inscription) ORDER BY e.annee_universitaire, e.niveau, e.code_inscription)
+       FILTER (WHERE e.code_inscription IS NOT NULL), []) AS enrolments,
+  CAST(count(DISTINCT e.annee_universitaire) AS INTEGER) AS n_years
+FROM stu_status s LEFT JOIN accepted_enr e ON e.code_etudiant = s.code_etudiant
+WHERE s.status = 'accepted' GROUP BY s.code_etudiant"""
+)
+LEVEL_TRANSITIONS_SQL = _d.with_load(
+    """, y AS (SELECT code_etudiant, niveau, CAST(substr(annee_universitaire, 1, 4) AS INTEGER) AS y FROM accepted_enr
+  WHERE regexp_matches(annee_universitaire, '^[0-9]{4}-[0-9]{4}$')
+    AND CAST(substr(annee_universitaire, 6, 4) AS INTEGER) = CAST(substr(annee_universitaire, 1, 4) AS INTEGER) + 1)
+SELECT a.niveau AS from_niveau, b.niveau AS to_niveau, CAST(count(*) AS BIGINT) AS n
+FROM y a JOIN y b ON a.code_etudiant = b.code_etudiant AND b.y = a.y + 1 GROUP BY ALL"""
+)
+_ATTRS = list(STUDENT_ATTRIBUTES)
+_ATTR_VALUE = {c: (c if c in ("naissance_date", "cin_date") else c) for c in _ATTRS}
+STUDENT_DRIFT_SQL = _d.with_load(
+    """, g AS (SELECT code_etudiant, count(*) AS rows, """
+    + ", ".join(f"count(DISTINCT {c}) AS d_{c}, count({c}) AS n_{c}" for c in _ATTRS)
+    + """ FROM enr_b WHERE code_etudiant IS NOT NULL GROUP BY code_etudiant),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code_etudiant ORDER BY seq) AS rn FROM enr_b WHERE code_etudiant IS NOT NULL) WHERE rn = 1)
+SELECT code_etudiant, CAST(rows AS BIGINT) AS rows, drifting, filled_later FROM (
+  SELECT g.code_etudiant, g.rows,
+    list_filter(["""
+    + ", ".join(f"CASE WHEN g.d_{c} >= 2 THEN '{c}' END" for c in sorted(_ATTRS))
+    + """], lambda x: x IS NOT NULL) AS drifting,
+    list_filter(["""
+    + ", ".join(f"CASE WHEN f.{c} IS NULL AND g.n_{c} > 0 THEN '{c}' END" for c in sorted(_ATTRS))
+    + """], lambda x: x IS NOT NULL) AS filled_later
+  FROM g JOIN f USING (code_etudiant)) WHERE len(drifting) > 0 OR len(filled_later) > 0"""
+).replace(
+    "\n, g AS (",
+    f"\n, enr_b AS (SELECT code_etudiant, seq, {', '.join(c for c in _ATTRS if c != 'bacc_annee')}, {_d.clean('bacc_text')} AS bacc_annee "
+    "FROM enr JOIN (SELECT src_file AS sf2, src_row AS sr2, received_at AS ra2, bacc_annee AS bacc_text, "
+    "row_number() OVER (ORDER BY received_at, src_file, src_row) AS seq2 FROM enrolment_sheet) ON seq2 = seq)\n, g AS (",
+)

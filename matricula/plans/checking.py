@@ -191,3 +191,85 @@ def late_workbooks(spark: SparkSession, folder: str, end_month_day: str = "09-01
     out = best.join(received, "src_file").withColumn("_end", end)
     days = F.floor((F.unix_seconds("received_at") - F.unix_seconds("_end")) / F.lit(86400)).cast("int")
     return out.where(F.col("received_at") >= F.col("_end")).select("src_file", "annee", "received_at", days.alias("days_late"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the sheets and stores registered as views.
+from matricula.plans import duck as _d  # noqa: E402
+
+FK_REJECTS_SQL = _d.with_load(
+    "SELECT code_inscription, fk_cols AS columns, src_file, src_row FROM enr_flags WHERE status = 'fk'"
+)
+UNIQUE_REJECTS_SQL = _d.with_load(
+    """SELECT u.code_inscription, a.code_inscription AS holder, u.src_file, u.src_row
+FROM enr_status u JOIN enr_status a ON a.status = 'accepted' AND a.code_etudiant = u.code_etudiant
+  AND a.annee_universitaire = u.annee_universitaire AND a.id_parcours = u.id_parcours AND a.niveau = u.niveau
+WHERE u.status = 'unique'"""
+)
+SUPERSEDED_ROWS_SQL = _d.with_load(
+    """SELECT s.code_inscription, s.src_file, s.src_row, f.src_file AS final_src_file, f.src_row AS final_src_row,
+  list_sort(list_filter([
+    CASE WHEN s.annee_universitaire IS DISTINCT FROM f.annee_universitaire THEN 'annee_universitaire' END,
+    CASE WHEN s.code_etudiant IS DISTINCT FROM f.code_etudiant THEN 'code_etudiant' END,
+    CASE WHEN s.formation IS DISTINCT FROM f.formation THEN 'formation' END,
+    CASE WHEN s.id_parcours IS DISTINCT FROM f.id_parcours THEN 'id_parcours' END,
+    CASE WHEN s.niveau IS DISTINCT FROM f.niveau THEN 'niveau' END], lambda x: x IS NOT NULL)) AS changed
+FROM enr_status s JOIN enr_status f ON f.early IS NULL AND f.from_last = 1 AND f.code_inscription = s.code_inscription
+WHERE s.status = 'superseded'"""
+)
+CLASSIFIED_ERRORS_SQL = _d.with_load(
+    """, clean AS (SELECT * FROM enr_flags WHERE len(data_cols) = 0 AND len(fk_cols) = 0)
+SELECT code_inscription, src_file, src_row, failed, failed[1] AS error_class FROM (
+  SELECT r.code_inscription, r.src_file, r.src_row, list_filter([
+      CASE WHEN len(r.data_cols) > 0 THEN 'data' END, CASE WHEN len(r.fk_cols) > 0 THEN 'fk' END,
+      CASE WHEN EXISTS (SELECT 1 FROM clean c WHERE c.seq < r.seq AND c.code_inscription <> r.code_inscription
+             AND c.code_etudiant = r.code_etudiant AND c.annee_universitaire = r.annee_universitaire
+             AND c.id_parcours = r.id_parcours AND c.niveau = r.niveau) THEN 'unique' END], lambda x: x IS NOT NULL) AS failed
+  FROM enr_flags r) WHERE len(failed) > 0"""
+)
+ORPHAN_PARENT_KEYS_SQL = _d.with_load(
+    """SELECT column_name, missing_key, CAST(count(*) AS BIGINT) AS n_rows, arg_min(src_file, seq) AS first_src_file FROM (
+  SELECT unnest(fk_cols) AS column_name, code_etudiant, annee_universitaire, id_parcours, src_file, seq FROM enr_flags WHERE status = 'fk')
+  CROSS JOIN LATERAL (SELECT CASE column_name WHEN 'code_etudiant' THEN code_etudiant
+      WHEN 'annee_universitaire' THEN annee_universitaire ELSE id_parcours END AS missing_key)
+GROUP BY column_name, missing_key"""
+)
+_STU_LIMITS = _d.STUDENT_LIMITS
+OVER_LENGTH_STUDENTS_SQL = _d.with_load(
+    "SELECT code_etudiant, cols AS columns, src_file, src_row FROM (SELECT *, list_sort(list_filter(["
+    + ", ".join(f"CASE WHEN length({c}) > {n} THEN '{c}' END" for c, n in _STU_LIMITS.items())
+    + "], lambda x: x IS NOT NULL)) AS cols FROM stu_first) WHERE len(cols) > 0"
+)
+NULL_INSTITUTION_FIELDS_SQL = _d.with_load(
+    """SELECT id_institution, list_filter([CASE WHEN nom IS NULL THEN 'nom' END,
+  CASE WHEN type_institution IS NULL THEN 'type_institution' END], lambda x: x IS NOT NULL) AS columns, src_row
+FROM inst_first WHERE nom IS NULL OR type_institution IS NULL"""
+)
+REJECTS_PER_WORKBOOK_ENROLMENTS_SQL = _d.with_load(
+    """SELECT src_file, 'inscriptions' AS entity, status AS error_class, CAST(count(*) AS BIGINT) AS n
+FROM enr_status WHERE status IN ('data', 'fk', 'unique') GROUP BY src_file, status"""
+)
+STORE_VIOLATION_COUNTS_SQL = (
+    "SELECT 'enrolment_student_fk' AS check_name, CAST(count(*) AS BIGINT) AS n FROM enrolment_store e "
+    "WHERE code_etudiant IS NOT NULL AND code_etudiant NOT IN (SELECT code_etudiant FROM student_store) "
+    "UNION ALL SELECT 'enrolment_year_fk', count(*) FROM enrolment_store "
+    "WHERE annee_universitaire IS NOT NULL AND annee_universitaire NOT IN (SELECT annee FROM year_store) "
+    "UNION ALL SELECT 'enrolment_track_fk', count(*) FROM enrolment_store "
+    "WHERE id_parcours IS NOT NULL AND id_parcours NOT IN (SELECT id_parcours FROM track_store) "
+    "UNION ALL SELECT 'enrolment_unique_tuple', COALESCE(sum(n), 0) FROM (SELECT count(*) AS n FROM enrolment_store "
+    "WHERE code_etudiant IS NOT NULL AND annee_universitaire IS NOT NULL AND id_parcours IS NOT NULL AND niveau IS NOT NULL "
+    "GROUP BY code_etudiant, annee_universitaire, id_parcours, niveau HAVING count(*) > 1) "
+    "UNION ALL SELECT 'student_over_length', count(*) FROM student_store WHERE "
+    + " OR ".join(f"length({c}) > {n}" for c, n in _STU_LIMITS.items())
+    + " UNION ALL SELECT 'enrolment_over_length', count(*) FROM enrolment_store WHERE length(code_inscription) > 50 "
+    "OR length(code_etudiant) > 50 OR length(annee_universitaire) > 9 OR length(id_parcours) > 50 OR length(niveau) > 20 "
+    "OR length(formation) > 20 UNION ALL SELECT 'year_over_length', count(*) FROM year_store WHERE length(annee) > 9"
+)
+LATE_WORKBOOKS_SQL = f"""WITH y AS (
+  SELECT src_file, {_d.key('annee_universitaire')} AS annee, count(*) AS n FROM enrolment_sheet
+  WHERE regexp_matches({_d.key('annee_universitaire')}, '^[0-9]{{4}}-[0-9]{{4}}$') GROUP BY ALL),
+best AS (SELECT src_file, annee FROM (SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY n DESC, annee) AS rn FROM y) WHERE rn = 1),
+r AS (SELECT src_file, min(received_at) AS received_at FROM enrolment_sheet GROUP BY src_file),
+j AS (SELECT b.src_file, b.annee, r.received_at,
+  make_timestamptz(CAST(substr(b.annee, 6, 4) AS INTEGER), 9, 1, 0, 0, 0, 'UTC') AS end_at FROM best b JOIN r USING (src_file))
+SELECT src_file, annee, received_at, CAST(floor((epoch(received_at) - epoch(end_at)) / 86400) AS INTEGER) AS days_late
+FROM j WHERE received_at >= end_at"""

@@ -252,3 +252,101 @@ def date_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     return grid.join(counts, ["column_name", "format"], "left").select(
         "column_name", "format", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
+from matricula.plans import duck as _d  # noqa: E402
+
+_CELLS = list(ENROLMENT_CELLS)
+NULL_TOKEN_CELLS_SQL = (
+    "SELECT src_file, src_row, received_at, " + ", ".join(f"{_d.nulls(c)} AS {c}" for c in _CELLS) + " FROM enrolment_sheet"
+)
+CLEANED_GIVEN_NAMES_SQL = (
+    f"SELECT DISTINCT prenoms AS raw, {_d.clean('prenoms')} AS cleaned FROM enrolment_sheet WHERE prenoms IS NOT NULL"
+)
+NORMALIZED_STUDENT_CODES_SQL = (
+    f"SELECT DISTINCT code_etudiant AS raw, {_d.key('code_etudiant')} AS key FROM enrolment_sheet WHERE code_etudiant IS NOT NULL"
+)
+PARSED_DATES_SQL = f"""SELECT raw, {_d.parse_date('raw')} AS parsed FROM (
+  SELECT naissance_date AS raw FROM enrolment_sheet UNION SELECT cin_date FROM enrolment_sheet) WHERE raw IS NOT NULL"""
+PARSED_BACC_YEARS_SQL = f"""SELECT raw, {_d.int_value('raw')} AS value, {_d.int_error('raw')} AS error
+FROM (SELECT DISTINCT bacc_annee AS raw FROM enrolment_sheet WHERE bacc_annee IS NOT NULL)"""
+KEYED_ENROLMENT_ROWS_SQL = f"""SELECT * FROM (SELECT src_file, src_row, {_d.key('code_inscription')} AS code_inscription,
+  {_d.key('code_etudiant')} AS code_etudiant, {_d.key('annee_universitaire')} AS annee_universitaire,
+  {_d.key('id_parcours_caractere')} AS id_parcours, {_d.key('niveau')} AS niveau FROM enrolment_sheet)
+WHERE code_inscription IS NOT NULL AND code_etudiant IS NOT NULL AND annee_universitaire IS NOT NULL
+  AND id_parcours IS NOT NULL AND niveau IS NOT NULL"""
+FIRST_ROW_PER_STUDENT_SQL = f"""SELECT code_etudiant, src_file, src_row, mail, adresse, nom FROM (
+  SELECT {_d.key('code_etudiant')} AS code_etudiant, src_file, src_row, mail, adresse, nom,
+         row_number() OVER (PARTITION BY {_d.key('code_etudiant')} ORDER BY received_at, src_file, src_row) AS rn
+  FROM enrolment_sheet) WHERE rn = 1 AND code_etudiant IS NOT NULL"""
+LAST_ROW_PER_ENROLMENT_SQL = f"""SELECT code_inscription, src_file, src_row, niveau, id_parcours_caractere FROM (
+  SELECT {_d.key('code_inscription')} AS code_inscription, src_file, src_row, niveau, id_parcours_caractere,
+         row_number() OVER (PARTITION BY {_d.key('code_inscription')} ORDER BY received_at DESC, src_file DESC, src_row DESC) AS rn
+  FROM enrolment_sheet) WHERE rn = 1 AND code_inscription IS NOT NULL"""
+DISTINCT_LEVELS_SQL = f"SELECT DISTINCT {_d.key('niveau')} AS niveau FROM enrolment_sheet WHERE {_d.key('niveau')} IS NOT NULL"
+_DATE_CLASS = (
+    "CASE WHEN {c} IS NULL OR {c} = '' THEN 'missing' "
+    "WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') AND try_strptime({c}, '%d/%m/%Y') IS NOT NULL THEN 'd/M/yyyy' "
+    "WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}$') AND try_strptime({c}, '%d/%m/%Y %H:%M') IS NOT NULL THEN 'd/M/yyyy H:mm' "
+    "WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd' "
+    "WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss' "
+    "ELSE 'unparseable' END"
+)
+DATE_FORMAT_COUNTS_SQL = f"""WITH cells AS (
+  SELECT 'naissance_date' AS column_name, {_d.clean('naissance_date')} AS v FROM enrolment_sheet
+  UNION ALL SELECT 'cin_date', {_d.clean('cin_date')} FROM enrolment_sheet),
+classes AS (SELECT column_name, {_DATE_CLASS.format(c='v')} AS format FROM cells),
+grid AS (SELECT * FROM (VALUES ('naissance_date'), ('cin_date')) a(column_name),
+  (VALUES ('missing'), ('d/M/yyyy'), ('d/M/yyyy H:mm'), ('yyyy-MM-dd'), ('yyyy-MM-dd HH:mm:ss'), ('unparseable')) b(format))
+SELECT g.column_name, g.format, CAST(count(c.format) AS BIGINT) AS n FROM grid g
+LEFT JOIN classes c ON c.column_name = g.column_name AND c.format = g.format GROUP BY g.column_name, g.format"""
+_HKEYS = ("institution_id", "composante", "domaine", "id_mention", "id_parcours")
+_HCELLS = ("institution_id", "composante", "label_composante", "domaine", "label_domaine", "id_mention", "mention",
+           "label_mention", "id_parcours", "parcours", "label_parcours", "date_creation", "date_fin")
+STAGED_HIERARCHY_SQL = "SELECT src_file, src_row, " + ", ".join(
+    f"{_d.key(c) if c in _HKEYS else _d.nulls(c)} AS {c}" for c in _HCELLS
+) + " FROM hierarchy_sheet"
+TRACK_PROJECTION_SQL = """SELECT src_file, src_row, id_parcours, parcours AS code_parcours, label_parcours AS label,
+  id_mention AS mention_id, date_creation, date_fin FROM hierarchy_sheet"""
+STAGED_ENROLMENTS_SQL = "SELECT src_file, src_row, received_at, " + ", ".join(
+    (f"{_d.key(c)} AS id_parcours" if c == "id_parcours_caractere" else f"{_d.parse_date(c)} AS {c}" if c in ("naissance_date", "cin_date") else f"{_d.nulls(c)} AS {c}")
+    for c in _CELLS
+) + " FROM enrolment_sheet"
+HEADER_NAMES_SQL = """SELECT src_file, CAST(o AS INTEGER) AS ordinal, headers[o] AS header, replace(lower(headers[o]), ' ', '_') AS column_name
+FROM sheet_files, LATERAL (SELECT unnest(range(1, len(headers) + 1)) AS o)"""
+SOURCE_POSITIONS_SQL = """SELECT src_file, src_row, received_at,
+  CAST(dense_rank() OVER (ORDER BY received_at, src_file) AS BIGINT) AS workbook_seq,
+  CAST(dense_rank() OVER (ORDER BY received_at, src_file, src_row) AS BIGINT) AS position FROM enrolment_sheet"""
+_NAMES = "list_transform(headers, lambda h: replace(lower(h), ' ', '_'))"
+_ALIASED = (
+    f"list_transform(CASE WHEN list_contains({_NAMES}, 'id_parcours_caractere') AND list_contains({_NAMES}, 'id_parcours') "
+    f"THEN list_filter({_NAMES}, lambda x: x <> 'id_parcours') ELSE {_NAMES} END, "
+    "lambda x: CASE WHEN x = 'id_parcours_caractere' THEN 'id_parcours' ELSE x END)"
+)
+TRACK_COLUMNS_SQL = f"""SELECT src_file,
+  CASE WHEN list_contains({_NAMES}, 'id_parcours_caractere') THEN 'id_parcours_caractere'
+       WHEN list_contains({_NAMES}, 'id_parcours') THEN 'id_parcours' END AS track_source,
+  {_ALIASED} AS columns
+FROM sheet_files WHERE sheet_kind = 'inscriptions'"""
+_REQ = "[" + ", ".join(f"'{c}'" for c in sorted(ENROLMENT_REQUIRED)) + "]"
+_OPT = "[" + ", ".join(f"'{c}'" for c in sorted(ENROLMENT_OPTIONAL)) + "]"
+WORKBOOK_COLUMN_CHECK_SQL = f"""SELECT src_file, missing_required, missing_optional, collisions,
+  CASE WHEN len(missing_required) > 0 OR len(collisions) > 0 THEN 'error' ELSE 'ok' END AS status FROM (
+  SELECT src_file,
+    list_filter({_REQ}, lambda x: NOT list_contains(cols, x)) AS missing_required,
+    list_filter({_OPT}, lambda x: NOT list_contains(cols, x)) AS missing_optional,
+    list_sort(list_distinct(list_filter(cols, lambda x: len(list_filter(cols, lambda y: y = x)) > 1))) AS collisions
+  FROM (SELECT src_file, {_ALIASED} AS cols FROM sheet_files WHERE sheet_kind = 'inscriptions'))"""
+_PROFILE_LIMITS = ", ".join(f"('{c}', {n})" for c, n in CELL_LIMITS.items())
+COLUMN_PROFILE_SQL = f"""WITH long AS (
+  SELECT column_name, cell FROM (SELECT {', '.join(_CELLS)} FROM enrolment_sheet)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({', '.join(_CELLS)}))),
+limits AS (SELECT * FROM (VALUES {_PROFILE_LIMITS}) t(column_name, lim)),
+c AS (SELECT l.column_name, cell, {_d.clean('cell')} AS cleaned, lim FROM long l LEFT JOIN limits USING (column_name))
+SELECT column_name, CAST(count(*) AS BIGINT) AS cells, CAST(count(*) FILTER (WHERE cell IS NULL) AS BIGINT) AS null_cells,
+  CAST(count(*) FILTER (WHERE cell IN {_d.TOKENS}) AS BIGINT) AS token_cells,
+  CAST(count(*) FILTER (WHERE cleaned IS NOT NULL AND cleaned <> cell) AS BIGINT) AS padded_cells,
+  CAST(count(DISTINCT cleaned) AS BIGINT) AS distinct_values, CAST(max(length(cleaned)) AS INTEGER) AS max_length,
+  CAST(CASE WHEN max(lim) IS NULL THEN NULL ELSE count(*) FILTER (WHERE length(cleaned) > lim) END AS BIGINT) AS over_limit
+FROM c GROUP BY column_name"""

@@ -174,7 +174,31 @@ enr_hold AS (
   FROM enr_last),
 enr_status AS (
   SELECT *, COALESCE(early, CASE WHEN from_last > 1 THEN 'superseded' WHEN in_tuple > 1 THEN 'unique' ELSE 'accepted' END) AS status
-  FROM enr_hold)
+  FROM enr_hold),
+enr_flags AS (
+  SELECT *,
+    list_sort(list_filter([
+      CASE WHEN code_etudiant NOT IN (SELECT code_etudiant FROM stu_status WHERE status = 'accepted') THEN 'code_etudiant' END,
+      CASE WHEN annee_universitaire NOT IN (SELECT annee FROM years WHERE NOT bad) THEN 'annee_universitaire' END,
+      CASE WHEN id_parcours NOT IN (SELECT id_parcours FROM tracks) THEN 'id_parcours' END], lambda x: x IS NOT NULL)) AS fk_cols,
+    list_sort(list_filter([
+      CASE WHEN length(code_inscription) > 50 THEN 'code_inscription' END, CASE WHEN length(code_etudiant) > 50 THEN 'code_etudiant' END,
+      CASE WHEN length(annee_universitaire) > 9 THEN 'annee_universitaire' END, CASE WHEN length(id_parcours) > 50 THEN 'id_parcours' END,
+      CASE WHEN length(niveau) > 20 THEN 'niveau' END, CASE WHEN length(formation) > 20 THEN 'formation' END], lambda x: x IS NOT NULL)) AS data_cols
+  FROM enr_status WHERE status <> 'skipped'),
+inst_w AS (SELECT * FROM inst_status WHERE status = 'accepted' AND (SELECT ok FROM group1)),
+fac_w AS (SELECT * FROM fac_status WHERE status = 'accepted' AND (SELECT ok FROM group2)),
+dom_w AS (SELECT * FROM dom_status WHERE status = 'accepted' AND (SELECT ok FROM group2)),
+men_w AS (SELECT * FROM men_status WHERE status = 'accepted' AND (SELECT ok FROM group2)),
+par_w AS (SELECT * FROM par_status WHERE status = 'accepted' AND (SELECT ok FROM group2)),
+accepted_enr AS (SELECT * FROM enr_status WHERE status = 'accepted'),
+chain AS (
+  SELECT e.code_inscription, e.id_parcours, m.id_mention, m.composante_code, m.domaine_code, f.id_institution, i.nom AS institution_nom
+  FROM accepted_enr e
+  LEFT JOIN par_w p ON p.id_parcours = e.id_parcours
+  LEFT JOIN men_w m ON m.id_mention = p.mention_id
+  LEFT JOIN fac_w f ON f.code = m.composante_code
+  LEFT JOIN inst_w i ON i.id_institution = f.id_institution)
 """
 
 

@@ -78,3 +78,51 @@ def enrolment_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("change") == "untouched", F.lit("untouched")).otherwise(F.col("change")).alias("change"),
         "changed_columns",
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the sheets and stores registered as views.
+from matricula.plans import duck as _d  # noqa: E402
+
+_STUDENT_COLS = ", ".join(ETUDIANTS.column_names)
+UPSERTED_STUDENTS_SQL = _d.with_load(
+    f"""SELECT {_STUDENT_COLS} FROM stu_status WHERE status = 'accepted'
+UNION ALL SELECT {_STUDENT_COLS} FROM student_store
+WHERE code_etudiant NOT IN (SELECT code_etudiant FROM stu_status WHERE status = 'accepted')"""
+)
+UPSERTED_YEARS_SQL = _d.with_load(
+    """SELECT y.annee, s.description FROM years y LEFT JOIN year_store s ON s.annee = y.annee WHERE NOT y.bad
+UNION ALL SELECT annee, description FROM year_store WHERE annee NOT IN (SELECT annee FROM years WHERE NOT bad)"""
+)
+UPSERTED_TRACKS_SQL = _d.with_load(
+    """SELECT p.id_parcours, p.code_parcours, p.label, s.description, p.mention_id, p.date_creation, p.date_fin
+FROM par_status p LEFT JOIN track_store s ON s.id_parcours = p.id_parcours WHERE p.status = 'accepted'
+UNION ALL SELECT id_parcours, code_parcours, label, description, mention_id, date_creation, date_fin FROM track_store
+WHERE id_parcours NOT IN (SELECT id_parcours FROM par_status WHERE status = 'accepted')"""
+)
+
+
+def _changes_sql(source: str, store: str, pk: str, cols: list[str]) -> str:
+    diffs = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in sorted(cols))
+    return f"""SELECT COALESCE(s.{pk}, t.{pk}) AS {pk},
+  CASE WHEN t.{pk} IS NULL THEN 'insert' WHEN s.{pk} IS NULL THEN 'untouched'
+       WHEN len(list_filter([{diffs}], lambda x: x IS NOT NULL)) > 0 THEN 'update' ELSE 'same' END AS change,
+  CASE WHEN s.{pk} IS NOT NULL AND t.{pk} IS NOT NULL THEN list_filter([{diffs}], lambda x: x IS NOT NULL) ELSE [] END AS changed_columns
+FROM ({source}) s FULL OUTER JOIN {store} t ON s.{pk} = t.{pk}"""
+
+
+STUDENT_CHANGES_SQL = _d.with_load(
+    _changes_sql(
+        f"SELECT {_STUDENT_COLS} FROM stu_status WHERE status = 'accepted'",
+        "student_store",
+        "code_etudiant",
+        ETUDIANTS.column_names[1:],
+    )
+)
+TRACK_CHANGES_SQL = _d.with_load(
+    _changes_sql(
+        "SELECT * FROM par_status WHERE status = 'accepted'",
+        "track_store",
+        "id_parcours",
+        ["code_parcours", "label", "mention_id", "date_creation", "date_fin"],
+    )
+)
