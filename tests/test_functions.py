@@ -38,9 +38,9 @@ def test_tokens_match_before_trimming(spark):
 
 
 def test_clean_text_strips_unicode_space_and_keeps_the_rest(spark):
-    values = ["\tPrivé ", "　Ab c ", "   ", "​x", "École", "NA", " NA "]
+    values = ["\tPriv\u00e9\u00a0", "\u3000Ab c ", "   ", "\u200bx", "Ecole\u0301", "NA", " NA "]
     got = _one(spark, clean_text, values)
-    assert got == ["Privé", "Ab c", "", "​x", "École", None, "NA"]
+    assert got == ["Priv\u00e9", "Ab c", "", "\u200bx", "Ecole\u0301", None, "NA"]
 
 
 def test_normalize_key_reads_blank_as_missing(spark):
