@@ -12,9 +12,11 @@ BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is at most ``max_rows``.
+    """``df`` marked for broadcast when its counted size is at most ``max_rows``;
+    otherwise unchanged, so the join falls back to a shuffle.
 
-    Use on tables that are already materialized, where the count is cheap.
+    Use on tables that are already materialized, where the count is cheap; the count
+    stops once it passes the bound.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 

@@ -113,6 +113,7 @@ def enrolment_statuses(
     year_keys: DataFrame,
     track_keys: DataFrame,
     stored: DataFrame | None = None,
+    materialize=None,
 ) -> DataFrame:
     """One status per enrolment row (see ``matricula.plans.entities``).
 
@@ -121,8 +122,14 @@ def enrolment_statuses(
     decided, and stored rows keep their tuples for the whole load. Superseding keeps the
     last valid row per code; of the survivors, the first per unique tuple holds it.
     Rows missing a key are set aside before any join, so NULL keys never meet in one
-    partition.
+    partition. ``materialize(name, df)`` (optional) persists the checked rows once, so
+    the two keep-last and first-holder passes do not each redo the parent joins. The
+    year and track key sets are bounded (one row per year or track); they are broadcast
+    after a counted size check, so the sheet is not shuffled for them.
     """
+    from matricula.operators.relations import broadcast_if_small
+
+    materialize = materialize or (lambda name, df: df)
     rows = enrolment_rows(staged)
     skip = F.lit(False)
     for k in ENROLMENT_KEYS:
@@ -141,7 +148,11 @@ def enrolment_statuses(
     keyed = rows.where(~F.col("_skip")).drop("_skip").withColumn("_data", over_limit_columns(INSCRIPTIONS.limits))
     keyed = check_foreign_keys(
         keyed,
-        [("code_etudiant", student_keys), ("annee_universitaire", year_keys), ("id_parcours", track_keys)],
+        [
+            ("code_etudiant", student_keys),
+            ("annee_universitaire", broadcast_if_small(year_keys)),
+            ("id_parcours", broadcast_if_small(track_keys)),
+        ],
     )
     early = F.when(F.size("_data") > 0, F.lit("data")).when(F.size("_fk") > 0, F.lit("fk"))
     keyed = keyed.withColumn("_early", early)
@@ -153,6 +164,7 @@ def enrolment_statuses(
         )
     else:
         keyed = keyed.withColumn("_stored_holder", F.lit(None).cast("string"))
+    keyed = materialize("_checked_inscriptions", keyed)
     valid = F.col("_early").isNull() & F.col("_stored_holder").isNull()
     keyed = tag_extreme(keyed, ["code_inscription"], "_order", "_last", agg=F.max, where=valid)
     survivor = valid & F.col("_last")
@@ -182,6 +194,7 @@ def enrolment_load(
     year_keys: DataFrame,
     track_keys: DataFrame,
     stored: DataFrame | None = None,
+    materialize=None,
 ) -> EntityLoad:
-    rows = enrolment_statuses(staged, student_keys, year_keys, track_keys, stored)
+    rows = enrolment_statuses(staged, student_keys, year_keys, track_keys, stored, materialize)
     return EntityLoad(INSCRIPTIONS, rows, empty_counts(staged.sparkSession))

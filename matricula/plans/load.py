@@ -150,6 +150,7 @@ def run_load(
         keys_of(tables["annees_universitaires"], key="annee"),
         track_keys(spark, tables["parcours"]),
         stored=current["inscriptions"],
+        materialize=materialize,
     )
     enrol.rows = materialize("_rows_inscriptions", enrol.rows)
     tables["inscriptions"] = materialize(

@@ -10,17 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matricula.session import work_root
+from matricula.session import new_run_dir
 
 
 class Checkpointer:
-    """Cut lineage with ``DataFrame.checkpoint()`` in the shared checkpoint folder."""
+    """Cut lineage by writing each intermediate result as Parquet to a fresh folder in
+    the shared checkpoint folder and continuing from the written copy.
+
+    One job per result (a reliable ``checkpoint()`` of an unpersisted DataFrame runs
+    its plan twice), and later reads get Parquet's column pruning and filter pushdown.
+    """
 
     def __init__(self, spark: SparkSession):
-        work_root(spark)
+        self.spark = spark
+        self.folder = new_run_dir(spark, "intermediate")
+        self.count = 0
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        self.count += 1
+        path = f"{self.folder}/{self.count:03d}-{name.strip('_')}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 class TableWriter:
