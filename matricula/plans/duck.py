@@ -72,7 +72,7 @@ STUDENT_LIMITS = {
 }
 STUDENT_TEXT = [c for c in STUDENT_LIMITS if c != "code_etudiant"]
 
-LOAD_CTES = f"""
+_LOAD_TEMPLATE = f"""
 inst_rows AS (
   SELECT src_row, {key('institution_id')} AS id_institution, {clean('institution_nom')} AS nom,
          {clean('institution_type')} AS type_institution
@@ -137,7 +137,7 @@ group2 AS (
          (SELECT count(*) FROM dom_status WHERE status IN ('data','other','fk','unique')) +
          (SELECT count(*) FROM men_status WHERE status IN ('data','other','fk','unique')) +
          (SELECT count(*) FROM par_status WHERE status IN ('data','other','fk','unique')) = 0 AS ok),
-tracks AS (SELECT id_parcours FROM par_status WHERE status = 'accepted' AND (SELECT ok FROM group2)),
+tracks AS (SELECT id_parcours FROM par_status WHERE status = 'accepted' AND (SELECT ok FROM group2)@@STORED_TRACKS@@),
 enr AS (
   SELECT src_file, src_row, received_at, {key('code_inscription')} AS code_inscription, {key('code_etudiant')} AS code_etudiant,
          {key('annee_universitaire')} AS annee_universitaire, {key('id_parcours_caractere')} AS id_parcours,
@@ -156,30 +156,40 @@ stu_first AS (
 stu_status AS (
   SELECT *, CASE WHEN {_over(STUDENT_LIMITS)} OR bacc_error = 'data' THEN 'data'
                  WHEN bacc_error = 'other' THEN 'other' ELSE 'accepted' END AS status FROM stu_first),
+stu_parents AS (SELECT code_etudiant FROM stu_status WHERE status = 'accepted'@@STORED_STUDENTS@@),
+year_parents AS (SELECT annee FROM years WHERE NOT bad@@STORED_YEARS@@),
+stored_enr AS (@@STORED_ENROLMENTS@@),
 enr_early AS (
   SELECT *, CASE WHEN code_inscription IS NULL OR code_etudiant IS NULL OR annee_universitaire IS NULL
                       OR id_parcours IS NULL OR niveau IS NULL THEN 'skipped'
                  WHEN length(code_inscription) > 50 OR length(code_etudiant) > 50 OR length(annee_universitaire) > 9
                       OR length(id_parcours) > 50 OR length(niveau) > 20 OR length(formation) > 20 THEN 'data'
-                 WHEN code_etudiant NOT IN (SELECT code_etudiant FROM stu_status WHERE status = 'accepted')
-                      OR annee_universitaire NOT IN (SELECT annee FROM years WHERE NOT bad)
+                 WHEN code_etudiant NOT IN (SELECT code_etudiant FROM stu_parents)
+                      OR annee_universitaire NOT IN (SELECT annee FROM year_parents)
                       OR id_parcours NOT IN (SELECT id_parcours FROM tracks) THEN 'fk' END AS early
   FROM enr),
+enr_st AS (
+  SELECT e.*, (e.early IS NULL AND EXISTS (SELECT 1 FROM stored_enr s WHERE s.code_etudiant = e.code_etudiant
+      AND s.annee_universitaire = e.annee_universitaire AND s.id_parcours = e.id_parcours AND s.niveau = e.niveau
+      AND s.code_inscription <> e.code_inscription)) AS stored_held
+  FROM enr_early e),
 enr_last AS (
-  SELECT *, CASE WHEN early IS NULL THEN row_number() OVER (PARTITION BY code_inscription, early IS NULL ORDER BY seq DESC) END AS from_last
-  FROM enr_early),
+  SELECT *, CASE WHEN early IS NULL AND NOT stored_held THEN
+              row_number() OVER (PARTITION BY code_inscription, (early IS NULL AND NOT stored_held) ORDER BY seq DESC) END AS from_last
+  FROM enr_st),
 enr_hold AS (
-  SELECT *, CASE WHEN early IS NULL AND from_last = 1 THEN
-              row_number() OVER (PARTITION BY code_etudiant, annee_universitaire, id_parcours, niveau, (early IS NULL AND from_last = 1) ORDER BY seq) END AS in_tuple
+  SELECT *, CASE WHEN from_last = 1 THEN
+              row_number() OVER (PARTITION BY code_etudiant, annee_universitaire, id_parcours, niveau, (from_last = 1) ORDER BY seq) END AS in_tuple
   FROM enr_last),
 enr_status AS (
-  SELECT *, COALESCE(early, CASE WHEN from_last > 1 THEN 'superseded' WHEN in_tuple > 1 THEN 'unique' ELSE 'accepted' END) AS status
+  SELECT *, COALESCE(early, CASE WHEN stored_held THEN 'unique' WHEN from_last > 1 THEN 'superseded'
+                                 WHEN in_tuple > 1 THEN 'unique' ELSE 'accepted' END) AS status
   FROM enr_hold),
 enr_flags AS (
   SELECT *,
     list_sort(list_filter([
-      CASE WHEN code_etudiant NOT IN (SELECT code_etudiant FROM stu_status WHERE status = 'accepted') THEN 'code_etudiant' END,
-      CASE WHEN annee_universitaire NOT IN (SELECT annee FROM years WHERE NOT bad) THEN 'annee_universitaire' END,
+      CASE WHEN code_etudiant NOT IN (SELECT code_etudiant FROM stu_parents) THEN 'code_etudiant' END,
+      CASE WHEN annee_universitaire NOT IN (SELECT annee FROM year_parents) THEN 'annee_universitaire' END,
       CASE WHEN id_parcours NOT IN (SELECT id_parcours FROM tracks) THEN 'id_parcours' END], lambda x: x IS NOT NULL)) AS fk_cols,
     list_sort(list_filter([
       CASE WHEN length(code_inscription) > 50 THEN 'code_inscription' END, CASE WHEN length(code_etudiant) > 50 THEN 'code_etudiant' END,
@@ -202,6 +212,68 @@ chain AS (
 """
 
 
-def with_load(select: str) -> str:
+_EMPTY_STORE = (
+    "SELECT CAST(NULL AS VARCHAR) AS code_inscription, CAST(NULL AS VARCHAR) AS code_etudiant, "
+    "CAST(NULL AS VARCHAR) AS annee_universitaire, CAST(NULL AS VARCHAR) AS id_parcours, "
+    "CAST(NULL AS VARCHAR) AS niveau, CAST(NULL AS VARCHAR) AS formation WHERE false"
+)
+
+
+def load_ctes(stored: bool = False) -> str:
+    """The load as CTEs, into empty tables or over the stored tracks, students, years and
+    enrolments (parents are stored plus accepted keys; stored tuples block other codes)."""
+    subs = {
+        "@@STORED_TRACKS@@": " UNION SELECT id_parcours FROM track_store" if stored else "",
+        "@@STORED_STUDENTS@@": " UNION SELECT code_etudiant FROM student_store" if stored else "",
+        "@@STORED_YEARS@@": " UNION SELECT annee FROM year_store" if stored else "",
+        "@@STORED_ENROLMENTS@@": "SELECT * FROM enrolment_store" if stored else _EMPTY_STORE,
+    }
+    out = _LOAD_TEMPLATE
+    for k, v in subs.items():
+        out = out.replace(k, v)
+    return out
+
+
+LOAD_CTES = load_ctes(False)
+
+_REPORT_SELECT = """, grid AS (
+  SELECT * FROM (VALUES ('institutions'), ('composantes'), ('domaines'), ('mentions'), ('parcours'),
+                        ('annees_universitaires'), ('etudiants'), ('inscriptions')) a(entity),
+                (VALUES ('skipped'), ('duplicate'), ('data'), ('other'), ('fk'), ('unique'), ('superseded'), ('accepted')) b(status)),
+g1 AS (SELECT ok FROM group1),
+rep AS (
+  SELECT 'institutions' AS entity, 'skipped' AS status, count(*) FILTER (WHERE id_institution IS NULL) AS n FROM inst_rows
+  UNION ALL SELECT 'institutions', 'duplicate', count(id_institution) - count(DISTINCT id_institution) FROM inst_rows
+  UNION ALL SELECT 'institutions', status, count(*) FROM inst_status GROUP BY status
+  UNION ALL SELECT 'composantes', 'skipped', count(*) FILTER (WHERE composante IS NULL) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'composantes', 'duplicate', count(composante) - count(DISTINCT composante) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'composantes', status, count(*) FROM fac_status WHERE (SELECT ok FROM g1) GROUP BY status
+  UNION ALL SELECT 'domaines', 'skipped', count(*) FILTER (WHERE domaine IS NULL) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'domaines', 'duplicate', count(domaine) - count(DISTINCT domaine) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'domaines', status, count(*) FROM dom_status WHERE (SELECT ok FROM g1) GROUP BY status
+  UNION ALL SELECT 'mentions', 'skipped', count(*) FILTER (WHERE id_mention IS NULL) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'mentions', 'duplicate', count(id_mention) - count(DISTINCT id_mention) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'mentions', status, count(*) FROM men_status WHERE (SELECT ok FROM g1) GROUP BY status
+  UNION ALL SELECT 'parcours', 'skipped', count(*) FILTER (WHERE id_parcours IS NULL) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'parcours', 'duplicate', count(id_parcours) - count(DISTINCT id_parcours) FROM hier WHERE (SELECT ok FROM g1)
+  UNION ALL SELECT 'parcours', status, count(*) FROM par_status WHERE (SELECT ok FROM g1) GROUP BY status
+  UNION ALL SELECT 'annees_universitaires', CASE WHEN bad THEN 'data' ELSE 'accepted' END, count(*) FROM years GROUP BY 2
+  UNION ALL SELECT 'etudiants', 'skipped', count(*) FILTER (WHERE code_etudiant IS NULL) FROM enr
+  UNION ALL SELECT 'etudiants', 'duplicate', count(code_etudiant) - count(DISTINCT code_etudiant) FROM enr
+  UNION ALL SELECT 'etudiants', status, count(*) FROM stu_status GROUP BY status
+  UNION ALL SELECT 'inscriptions', status, count(*) FROM enr_status GROUP BY status)
+SELECT g.entity, g.status, CAST(COALESCE(sum(r.n), 0) AS BIGINT) AS n,
+  CASE WHEN g.entity = 'institutions' THEN (SELECT ok FROM group1)
+       WHEN g.entity IN ('composantes', 'domaines', 'mentions', 'parcours') THEN (SELECT ok FROM group2)
+       ELSE true END AS written
+FROM grid g LEFT JOIN rep r ON r.entity = g.entity AND r.status = g.status GROUP BY g.entity, g.status"""
+
+
+def with_load(select: str, stored: bool = False) -> str:
     """A query over the restated load: ``WITH <load CTEs> <select>``."""
-    return "WITH " + LOAD_CTES.strip() + "\n" + select
+    return "WITH " + load_ctes(stored).strip() + "\n" + select
+
+
+def load_report(stored: bool = False) -> str:
+    """The 64-row load report (entity, status, n, written)."""
+    return with_load(_REPORT_SELECT, stored)

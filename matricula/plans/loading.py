@@ -305,6 +305,7 @@ def all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
+from matricula.plans import duck as _duck  # noqa: E402
 from matricula.plans.duck import with_load  # noqa: E402
 
 ENROLMENT_STATUS_COUNTS_SQL = with_load(
@@ -362,3 +363,5 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
 
     result = empty_load(spark, folder)
     return plan_summary(spark, delivery_plan(result.tables, {}))
+LOAD_REPORT_SQL = _duck.load_report(stored=False)
+INCREMENTAL_REPORT_SQL = _duck.load_report(stored=True)

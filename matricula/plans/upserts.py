@@ -126,3 +126,18 @@ TRACK_CHANGES_SQL = _d.with_load(
         ["code_parcours", "label", "mention_id", "date_creation", "date_fin"],
     )
 )
+UPSERTED_ENROLMENTS_SQL = _d.with_load(
+    """SELECT code_inscription, code_etudiant, annee_universitaire, id_parcours, niveau, formation FROM accepted_enr
+UNION ALL SELECT code_inscription, code_etudiant, annee_universitaire, id_parcours, niveau, formation FROM enrolment_store
+WHERE code_inscription NOT IN (SELECT code_inscription FROM accepted_enr)""",
+    stored=True,
+)
+ENROLMENT_CHANGES_SQL = _d.with_load(
+    _changes_sql(
+        "SELECT * FROM accepted_enr",
+        "enrolment_store",
+        "code_inscription",
+        ["code_etudiant", "annee_universitaire", "id_parcours", "niveau", "formation"],
+    ),
+    stored=True,
+)
