@@ -244,10 +244,6 @@ NULL_INSTITUTION_FIELDS_SQL = _d.with_load(
   CASE WHEN type_institution IS NULL THEN 'type_institution' END], lambda x: x IS NOT NULL) AS columns, src_row
 FROM inst_first WHERE nom IS NULL OR type_institution IS NULL"""
 )
-REJECTS_PER_WORKBOOK_ENROLMENTS_SQL = _d.with_load(
-    """SELECT src_file, 'inscriptions' AS entity, status AS error_class, CAST(count(*) AS BIGINT) AS n
-FROM enr_status WHERE status IN ('data', 'fk', 'unique') GROUP BY src_file, status"""
-)
 STORE_VIOLATION_COUNTS_SQL = (
     "SELECT 'enrolment_student_fk' AS check_name, CAST(count(*) AS BIGINT) AS n FROM enrolment_store e "
     "WHERE code_etudiant IS NOT NULL AND code_etudiant NOT IN (SELECT code_etudiant FROM student_store) "

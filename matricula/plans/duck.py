@@ -74,7 +74,7 @@ STUDENT_TEXT = [c for c in STUDENT_LIMITS if c != "code_etudiant"]
 
 _LOAD_TEMPLATE = f"""
 inst_rows AS (
-  SELECT src_row, {key('institution_id')} AS id_institution, {clean('institution_nom')} AS nom,
+  SELECT src_file, src_row, {key('institution_id')} AS id_institution, {clean('institution_nom')} AS nom,
          {clean('institution_type')} AS type_institution
   FROM institution_sheet),
 inst_first AS (
@@ -89,12 +89,12 @@ inst_status AS (
 group1 AS (SELECT count(*) FILTER (WHERE status <> 'accepted') = 0 AS ok FROM inst_status),
 inst_ok AS (SELECT id_institution FROM inst_status WHERE status = 'accepted' AND (SELECT ok FROM group1)),
 hier AS (
-  SELECT src_row, {key('institution_id')} AS institution_id, {key('composante')} AS composante,
+  SELECT src_file, src_row, {key('institution_id')} AS institution_id, {key('composante')} AS composante,
          label_composante, {key('domaine')} AS domaine, label_domaine, {key('id_mention')} AS id_mention,
          mention, label_mention, {key('id_parcours')} AS id_parcours, parcours, label_parcours, date_creation, date_fin
   FROM hierarchy_sheet),
 fac AS (
-  SELECT * FROM (SELECT composante AS code, {clean('label_composante')} AS label, institution_id AS id_institution,
+  SELECT * FROM (SELECT src_file, src_row, composante AS code, {clean('label_composante')} AS label, institution_id AS id_institution,
                         row_number() OVER (PARTITION BY composante ORDER BY src_row) AS rn
                  FROM hier WHERE composante IS NOT NULL) WHERE rn = 1),
 fac_status AS (
@@ -102,13 +102,13 @@ fac_status AS (
                  WHEN id_institution IS NOT NULL AND id_institution NOT IN (SELECT id_institution FROM inst_ok) THEN 'fk'
                  ELSE 'accepted' END AS status FROM fac),
 dom AS (
-  SELECT * FROM (SELECT domaine AS code, {clean('label_domaine')} AS label,
+  SELECT * FROM (SELECT src_file, src_row, domaine AS code, {clean('label_domaine')} AS label,
                         row_number() OVER (PARTITION BY domaine ORDER BY src_row) AS rn
                  FROM hier WHERE domaine IS NOT NULL) WHERE rn = 1),
 dom_status AS (
   SELECT *, CASE WHEN length(code) > 10 OR length(label) > 100 THEN 'data' ELSE 'accepted' END AS status FROM dom),
 men AS (
-  SELECT * FROM (SELECT id_mention, {clean('mention')} AS code_mention, {clean('label_mention')} AS label,
+  SELECT * FROM (SELECT src_file, src_row, id_mention, {clean('mention')} AS code_mention, {clean('label_mention')} AS label,
                         composante AS composante_code, domaine AS domaine_code,
                         row_number() OVER (PARTITION BY id_mention ORDER BY src_row) AS rn
                  FROM hier WHERE id_mention IS NOT NULL) WHERE rn = 1),
@@ -119,7 +119,7 @@ men_status AS (
                    OR (domaine_code IS NOT NULL AND domaine_code NOT IN (SELECT code FROM dom_status WHERE status = 'accepted')) THEN 'fk'
                  ELSE 'accepted' END AS status FROM men),
 par AS (
-  SELECT * FROM (SELECT id_parcours, {clean('parcours')} AS code_parcours, {clean('label_parcours')} AS label,
+  SELECT * FROM (SELECT src_file, src_row, id_parcours, {clean('parcours')} AS code_parcours, {clean('label_parcours')} AS label,
                         id_mention AS mention_id, {int_value('date_creation')} AS date_creation, {int_value('date_fin')} AS date_fin,
                         {int_error('date_creation')} AS e1, {int_error('date_fin')} AS e2,
                         row_number() OVER (PARTITION BY id_parcours ORDER BY src_row) AS rn

@@ -365,3 +365,84 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     return plan_summary(spark, delivery_plan(result.tables, {}))
 LOAD_REPORT_SQL = _duck.load_report(stored=False)
 INCREMENTAL_REPORT_SQL = _duck.load_report(stored=True)
+
+
+def _cols(pairs: list[tuple[str, str]]) -> str:
+    """A sorted list of the names whose condition holds (names are given sorted)."""
+    return "list_filter([" + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in pairs) + "], lambda x: x IS NOT NULL)"
+
+
+_STUDENT_DATA = sorted(
+    [(c, f"length({c}) > {n}") for c, n in _duck.STUDENT_LIMITS.items()] + [("bacc_annee", "bacc_error = 'data'")]
+)
+REJECT_TABLE_SQL = _duck.with_load(
+    f"""SELECT 'institutions' AS entity, id_institution AS key, status AS error_class,
+  CASE status WHEN 'data' THEN {_cols([('id_institution', 'length(id_institution) > 32'), ('nom', 'length(nom) > 255'), ('type_institution', 'length(type_institution) > 10')])}
+              WHEN 'other' THEN {_cols([('nom', 'nom IS NULL'), ('type_institution', 'type_institution IS NULL')])}
+              ELSE ['nom'] END AS columns, src_file, src_row
+FROM inst_status WHERE status IN ('data', 'other', 'unique')
+UNION ALL SELECT 'composantes', code, status,
+  CASE status WHEN 'data' THEN {_cols([('code', 'length(code) > 10'), ('id_institution', 'length(id_institution) > 32'), ('label', 'length(label) > 100')])}
+              ELSE ['id_institution'] END, src_file, src_row
+FROM fac_status WHERE status IN ('data', 'fk') AND (SELECT ok FROM group1)
+UNION ALL SELECT 'domaines', code, status, {_cols([('code', 'length(code) > 10'), ('label', 'length(label) > 100')])}, src_file, src_row
+FROM dom_status WHERE status = 'data' AND (SELECT ok FROM group1)
+UNION ALL SELECT 'mentions', id_mention, status,
+  CASE status WHEN 'data' THEN {_cols([('code_mention', 'length(code_mention) > 20'), ('composante_code', 'length(composante_code) > 10'), ('domaine_code', 'length(domaine_code) > 10'), ('id_mention', 'length(id_mention) > 50'), ('label', 'length(label) > 100')])}
+              ELSE {_cols([('composante_code', "composante_code IS NOT NULL AND composante_code NOT IN (SELECT code FROM fac_status WHERE status = 'accepted')"), ('domaine_code', "domaine_code IS NOT NULL AND domaine_code NOT IN (SELECT code FROM dom_status WHERE status = 'accepted')")])} END,
+  src_file, src_row
+FROM men_status WHERE status IN ('data', 'fk') AND (SELECT ok FROM group1)
+UNION ALL SELECT 'parcours', id_parcours, status,
+  CASE status WHEN 'data' THEN {_cols([('code_parcours', 'length(code_parcours) > 20'), ('date_creation', "e1 = 'data'"), ('date_fin', "e2 = 'data'"), ('id_parcours', 'length(id_parcours) > 50'), ('label', 'length(label) > 100'), ('mention_id', 'length(mention_id) > 50')])}
+              WHEN 'other' THEN {_cols([('date_creation', "e1 = 'other'"), ('date_fin', "e2 = 'other'")])}
+              ELSE ['mention_id'] END, src_file, src_row
+FROM par_status WHERE status IN ('data', 'other', 'fk') AND (SELECT ok FROM group1)
+UNION ALL SELECT 'annees_universitaires', y.annee, 'data', ['annee'], f.src_file, f.src_row
+FROM years y JOIN (SELECT annee_universitaire, src_file, src_row, row_number() OVER (PARTITION BY annee_universitaire ORDER BY seq) AS rn FROM enr) f
+  ON f.annee_universitaire = y.annee AND f.rn = 1 WHERE y.bad
+UNION ALL SELECT 'etudiants', code_etudiant, status,
+  CASE status WHEN 'data' THEN {_cols(_STUDENT_DATA)} ELSE ['bacc_annee'] END, src_file, src_row
+FROM stu_status WHERE status IN ('data', 'other')
+UNION ALL SELECT 'inscriptions', code_inscription, status,
+  CASE status WHEN 'data' THEN data_cols WHEN 'fk' THEN fk_cols
+              ELSE ['annee_universitaire', 'code_etudiant', 'id_parcours', 'niveau'] END, src_file, src_row
+FROM enr_flags WHERE status IN ('data', 'fk', 'unique')"""
+)
+REJECT_COUNTS_PER_WORKBOOK_SQL = f"""SELECT src_file, entity, error_class, CAST(count(*) AS BIGINT) AS n
+FROM ({REJECT_TABLE_SQL}) GROUP BY ALL"""
+LOAD_SUMMARY_SQL = _duck.with_load(
+    _duck._REPORT_SELECT.replace(
+        "SELECT g.entity, g.status, CAST(COALESCE(sum(r.n), 0) AS BIGINT) AS n,",
+        ", report AS (SELECT g.entity, g.status, CAST(COALESCE(sum(r.n), 0) AS BIGINT) AS n,",
+    ).replace(
+        "FROM grid g LEFT JOIN rep r ON r.entity = g.entity AND r.status = g.status GROUP BY g.entity, g.status",
+        "FROM grid g LEFT JOIN rep r ON r.entity = g.entity AND r.status = g.status GROUP BY g.entity, g.status),"
+        """
+stored AS (
+  SELECT 'institutions' AS entity, count(*) AS stored_rows FROM inst_w UNION ALL SELECT 'composantes', count(*) FROM fac_w
+  UNION ALL SELECT 'domaines', count(*) FROM dom_w UNION ALL SELECT 'mentions', count(*) FROM men_w
+  UNION ALL SELECT 'parcours', count(*) FROM par_w UNION ALL SELECT 'annees_universitaires', count(*) FROM years WHERE NOT bad
+  UNION ALL SELECT 'etudiants', count(*) FROM stu_status WHERE status = 'accepted'
+  UNION ALL SELECT 'inscriptions', count(*) FROM accepted_enr)
+SELECT r.entity, CAST(sum(n) AS BIGINT) AS rows_read,
+  CAST(sum(n) FILTER (WHERE status = 'accepted') AS BIGINT) AS accepted,
+  CAST(sum(n) FILTER (WHERE status IN ('data', 'other', 'fk', 'unique')) AS BIGINT) AS rejected,
+  CAST(sum(n) FILTER (WHERE status = 'skipped') AS BIGINT) AS skipped,
+  CAST(sum(n) FILTER (WHERE status IN ('duplicate', 'superseded')) AS BIGINT) AS duplicate,
+  bool_and(written) AS written, CAST(CASE WHEN bool_and(written) THEN max(s.stored_rows) ELSE 0 END AS BIGINT) AS stored_rows
+FROM report r JOIN stored s ON s.entity = r.entity GROUP BY r.entity""",
+    )
+)
+WRITTEN_HIERARCHY_SQL = _duck.with_load(
+    """SELECT 'institutions' AS entity, id_institution AS pk, CAST(NULL AS VARCHAR) AS parent_key FROM inst_w
+UNION ALL SELECT 'composantes', code, id_institution FROM fac_w
+UNION ALL SELECT 'domaines', code, NULL FROM dom_w
+UNION ALL SELECT 'mentions', id_mention, composante_code FROM men_w
+UNION ALL SELECT 'parcours', id_parcours, mention_id FROM par_w"""
+)
+ROWS_PER_WORKBOOK_SQL = f"""SELECT src_file, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT {_duck.key('institution_id')}) AS BIGINT) AS distinct_keys, CAST(NULL AS BIGINT) AS distinct_students
+FROM institution_sheet GROUP BY src_file
+UNION ALL SELECT src_file, count(*), count(DISTINCT {_duck.key('id_parcours')}), NULL FROM hierarchy_sheet GROUP BY src_file
+UNION ALL SELECT src_file, count(*), count(DISTINCT {_duck.key('code_inscription')}), count(DISTINCT {_duck.key('code_etudiant')})
+FROM enrolment_sheet GROUP BY src_file"""
