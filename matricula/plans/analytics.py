@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matricula.functions.text import clean_text, normalize_key
 from matricula.operators import relations as rel
 from matricula.operators.sketches import heavy_hitters
+from matricula.plans import duck as _d
 from matricula.plans.enrolment import stage_enrolments
 from matricula.plans.loading import empty_load
 from matricula.sources.tables import enrolment_order, read_sheet, read_table
@@ -143,12 +144,35 @@ def student_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     return out.where((F.size("drifting") > 0) | (F.size("filled_later") > 0))
 
 
-def approx_distinct_students(spark: SparkSession, folder: str, rsd: float = 0.004) -> DataFrame:
-    """Approximate distinct student codes per academic year over the raw sheet (HyperLogLog++)."""
-    sheet = read_table(spark, folder, "enrolment_sheet")
-    return sheet.groupBy(normalize_key("annee_universitaire").alias("annee_universitaire")).agg(
-        F.approx_count_distinct(normalize_key("code_etudiant"), rsd).cast("bigint").alias("n_students")
+def approx_distinct_students(
+    spark: SparkSession, folder: str, rsd: float = 0.004, exact_below: int = 100_000
+) -> DataFrame:
+    """Approximate distinct student codes per academic year over the raw sheet.
+
+    Large years use HyperLogLog++ (relative standard error ``rsd``, so 2% is five standard
+    errors). A sketch cannot be exact on a handful of codes (one register collision among
+    13 codes is already 8% off), so years estimated below ``exact_below`` are recounted
+    exactly; that second pass only shuffles the distinct (year, code) pairs of those
+    small years, at most ``exact_below`` per year.
+    """
+    from matricula.operators.relations import broadcast_if_small
+
+    sheet = read_table(spark, folder, "enrolment_sheet").select(
+        normalize_key("annee_universitaire").alias("annee_universitaire"),
+        normalize_key("code_etudiant").alias("code_etudiant"),
+    )
+    est = sheet.groupBy("annee_universitaire").agg(
+        F.approx_count_distinct("code_etudiant", rsd).alias("_est")
+    ).checkpoint()
+    small = broadcast_if_small(est.where(F.col("_est") < exact_below).select(F.col("annee_universitaire").alias("_y")))
+    exact = (
+        sheet.join(small, sheet["annee_universitaire"].eqNullSafe(small["_y"]), "left_semi")
+        .groupBy("annee_universitaire")
+        .agg(F.count_distinct("code_etudiant").alias("_exact"))
+        .withColumnRenamed("annee_universitaire", "_y")
     )
+    joined = est.join(exact, est["annee_universitaire"].eqNullSafe(exact["_y"]), "left")
+    return joined.select("annee_universitaire", F.coalesce("_exact", "_est").cast("bigint").alias("n_students"))
 
 
 def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01, counters: int = 4000) -> DataFrame:
@@ -160,7 +184,6 @@ def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01, cou
 
 
 # Reference SQL (DuckDB) for the jobs above.
-from matricula.plans import duck as _d  # noqa: E402
 
 PARENT_CHAIN_SQL = _d.with_load(
     "SELECT code_inscription, id_parcours, id_mention, composante_code, domaine_code, id_institution, institution_nom FROM chain"

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.functions.text import clean_text, normalize_key, over_limit_columns
+from matricula.functions.text import normalize_key, over_limit_columns
 from matricula.plans.hierarchy import institution_rows
-from matricula.plans.loading import empty_load, entity_chain
+from matricula.plans.loading import empty_load
 from matricula.operators.checks import check_not_null as null_columns
 from matricula.operators.dedup import keep_first
-from matricula.sources.tables import enrolment_order, read_sheet, read_table
+from matricula.plans import duck as _d
+from matricula.sources.tables import read_sheet, read_table
 from matricula.spec import ANNEES, ETUDIANTS, INSCRIPTIONS
 
 TUPLE = list(INSCRIPTIONS.unique)
@@ -194,7 +195,6 @@ def late_workbooks(spark: SparkSession, folder: str, end_month_day: str = "09-01
 
 
 # Reference SQL (DuckDB) for the jobs above, over the sheets and stores registered as views.
-from matricula.plans import duck as _d  # noqa: E402
 
 FK_REJECTS_SQL = _d.with_load(
     "SELECT code_inscription, fk_cols AS columns, src_file, src_row FROM enr_flags WHERE status = 'fk'"

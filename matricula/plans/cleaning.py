@@ -21,8 +21,9 @@ from matricula.functions.numbers import nullable_int, nullable_int_error
 from matricula.functions.text import clean_text, is_missing_token, normalize_key, normalize_nulls
 from matricula.operators.dedup import keep_first, keep_last
 from matricula.operators.ordering import global_rank
+from matricula.plans import duck as _d
 from matricula.plans.enrolment import stage_enrolments
-from matricula.plans.hierarchy import stage_metadata, track_rows
+from matricula.plans.hierarchy import stage_metadata
 from matricula.sources.tables import enrolment_order, read_sheet, read_table
 from matricula.spec import ENROLMENT_CELLS, ENROLMENT_KEYS, ENROLMENT_OPTIONAL, ENROLMENT_REQUIRED, ETUDIANTS
 
@@ -255,7 +256,6 @@ def date_format_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
-from matricula.plans import duck as _d  # noqa: E402
 
 _CELLS = list(ENROLMENT_CELLS)
 NULL_TOKEN_CELLS_SQL = (

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.plans import enrolment as en
 from matricula.plans import hierarchy as hi
+from matricula.plans import duck as _duck
+from matricula.plans.duck import with_load
 from matricula.plans.entities import EntityLoad
 from matricula.plans.load import LoadResult, Sheets, empty_tables, run_load, stored_tables, write_load
 from matricula.session import new_run_dir
@@ -305,8 +306,6 @@ def all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
-from matricula.plans import duck as _duck  # noqa: E402
-from matricula.plans.duck import with_load  # noqa: E402
 
 ENROLMENT_STATUS_COUNTS_SQL = with_load(
     """SELECT s.status, CAST(count(e.status) AS BIGINT) AS n

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.operators.merge import changed_columns, upsert
+from matricula.plans import duck as _d
 from matricula.plans.loading import empty_load, entity_chain, stored_load
 from matricula.session import new_run_dir
 from matricula.sources.tables import read_table
@@ -81,7 +82,6 @@ def enrolment_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the sheets and stores registered as views.
-from matricula.plans import duck as _d  # noqa: E402
 
 _STUDENT_COLS = ", ".join(ETUDIANTS.column_names)
 UPSERTED_STUDENTS_SQL = _d.with_load(

@@ -58,7 +58,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make the ``matricula`` package importable in Python workers (once per application).
 
     Needed wherever rows pass through Python code of the package (pandas UDFs, the
-    workbook source). The package is zipped on the driver and added with
+    workbook source). The package is zipped into the shared work folder when that is a
+    mounted path (else beside the driver, which then serves it) and added with
     ``SparkContext.addPyFile``, which copies it to every executor.
     """
     import os
@@ -69,7 +70,14 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="matricula-py-"), "matricula.zip")
+    shared = work_root(spark)
+    shared = shared[len("file:"):] if shared.startswith("file:") else shared
+    if shared.startswith("/"):
+        folder = f"{shared}/code-{sc.applicationId}"
+        os.makedirs(folder, exist_ok=True)
+    else:
+        folder = tempfile.mkdtemp(prefix="matricula-py-")
+    archive = os.path.join(folder, "matricula.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(root):
             for f in files:
