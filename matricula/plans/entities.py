@@ -34,9 +34,9 @@ class EntityLoad:
     """What one load did to one target table.
 
     ``rows`` holds the source rows that reached the checks, with ``_status``,
-    ``_columns`` (the columns behind a reject), ``src_file``, ``src_row`` and the target
-    columns; ``pre_counts`` holds (status, n) for rows settled before that (skipped and
-    duplicate rows).
+    ``_columns`` (the columns behind a reject), ``src_file``, ``src_row``, the target
+    columns and, for keep-first loads, ``_copies`` (source rows sharing the key);
+    ``pre_counts`` holds (status, n) for rows settled before that (missing keys).
     """
 
     spec: TableSpec
@@ -63,9 +63,16 @@ class EntityLoad:
         )
 
     def counts(self) -> DataFrame:
-        """(status, n) over every source row the entity read."""
+        """(status, n) over every source row the entity read.
+
+        Rows of a key beyond its first (``_copies`` - 1 per counted row) are duplicates.
+        """
         checked = self.rows.groupBy(F.col("_status").alias("status")).agg(F.count(F.lit(1)).alias("n"))
-        return self.pre_counts.unionByName(checked).groupBy("status").agg(F.sum("n").cast("bigint").alias("n"))
+        if "_copies" in self.rows.columns:
+            dup = self.rows.agg(F.sum(F.col("_copies") - 1).alias("n")).select(F.lit("duplicate").alias("status"), "n")
+            checked = checked.unionByName(dup)
+        out = self.pre_counts.unionByName(checked).groupBy("status").agg(F.sum("n").cast("bigint").alias("n"))
+        return out.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
 
 
 def empty_counts(spark) -> DataFrame:
@@ -100,7 +107,7 @@ def keep_first_load(
     payload += list(err_cols)
 
     skipped = rows.where(F.col(pk).isNull()).agg(F.count(F.lit(1)).alias("n")).select(F.lit("skipped").alias("status"), "n")
-    grouped = (
+    counted = (
         rows.where(F.col(pk).isNotNull())
         .groupBy(pk)
         .agg(
@@ -109,9 +116,6 @@ def keep_first_load(
         )
         .select(pk, "_copies", *[F.col(f"_first.{c}").alias(c) for c in [order, *payload]])
     )
-    duplicate = grouped.agg(F.sum(F.col("_copies") - 1).alias("n")).select(F.lit("duplicate").alias("status"), "n")
-    pre_counts = skipped.unionByName(duplicate).withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
-    counted = grouped.drop("_copies")
 
     skip_cond = F.lit(False)
     for c in skip_after_dedup:
@@ -163,4 +167,4 @@ def keep_first_load(
     )
     counted = counted.withColumn("_status", status).withColumn("_columns", columns)
     counted = counted.drop("_skip", "_data", "_other", "_fk", "_early", "_stored_holder", "_holds", *err_cols)
-    return EntityLoad(spec, counted, pre_counts)
+    return EntityLoad(spec, counted, skipped.withColumn("n", F.col("n").cast("bigint")))

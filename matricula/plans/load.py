@@ -135,7 +135,9 @@ def run_load(
     written = dict(hier.written)
     tables = dict(hier.tables)
 
-    staged = materialize("_staged_enrolments", stage_enrolments(sheets.enrolments))
+    # The staged sheet is a projection of the Parquet scan: each consumer re-reads only
+    # the columns it needs, which is cheaper than writing a staged copy of the sheet.
+    staged = stage_enrolments(sheets.enrolments)
     years = year_load(staged)
     years.rows = materialize("_rows_annees_universitaires", years.rows)
     tables["annees_universitaires"] = materialize(
