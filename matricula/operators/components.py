@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matricula.sinks.store import cut_lineage
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -12,14 +14,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
     Labels spread by min-propagation: each round joins the edges to the current labels
     and keeps the smallest label seen, until no label changes. Each round's labels are
-    checkpointed, so the lineage stays one round deep.
+    written to the shared checkpoint folder, so the lineage stays one round deep.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
+    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct(), "labels")
     for _ in range(max_iterations):
         spread = both.join(labels, both.dst == labels.node).select(F.col("src").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        new = cut_lineage(labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")), "labels")
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = new
         if changed.isEmpty():

@@ -11,6 +11,7 @@ from matricula.operators.sketches import heavy_hitters
 from matricula.plans import duck as _d
 from matricula.plans.enrolment import stage_enrolments
 from matricula.plans.loading import empty_load
+from matricula.sinks.store import cut_lineage
 from matricula.sources.tables import enrolment_order, read_sheet, read_table
 from matricula.spec import STUDENT_ATTRIBUTES
 
@@ -41,7 +42,7 @@ def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_parent(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded enrolment with its track, programme, faculty, field and institution."""
     enrol = empty_load(spark, folder).loads["inscriptions"].accepted()
-    dim = rel.broadcast_if_small(track_dimension(spark, folder).checkpoint())
+    dim = rel.broadcast_if_small(cut_lineage(track_dimension(spark, folder), "track-dimension"))
     return enrol.select("code_inscription", "id_parcours").join(dim, "id_parcours", "left").select(
         "code_inscription", "id_parcours", "id_mention", "composante_code", "domaine_code", "id_institution", "institution_nom"
     )
@@ -161,9 +162,10 @@ def approx_distinct_students(
         normalize_key("annee_universitaire").alias("annee_universitaire"),
         normalize_key("code_etudiant").alias("code_etudiant"),
     )
-    est = sheet.groupBy("annee_universitaire").agg(
-        F.approx_count_distinct("code_etudiant", rsd).alias("_est")
-    ).checkpoint()
+    est = cut_lineage(
+        sheet.groupBy("annee_universitaire").agg(F.approx_count_distinct("code_etudiant", rsd).alias("_est")),
+        "year-estimates",
+    )
     small = broadcast_if_small(est.where(F.col("_est") < exact_below).select(F.col("annee_universitaire").alias("_y")))
     exact = (
         sheet.join(small, sheet["annee_universitaire"].eqNullSafe(small["_y"]), "left_semi")

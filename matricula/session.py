@@ -11,16 +11,21 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, table versions and checkpoints go below it, so they live on
-    storage every executor can reach. Raises when the session names none.
+    storage every executor can reach. A local-mode session without the setting (a
+    single machine, as in tests) gets a fresh folder of its own; on a cluster the
+    setting is required.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        if not path and sc.master.startswith("local"):
+            import tempfile
+
+            path = tempfile.mkdtemp(prefix="matricula-work-")
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -49,3 +49,12 @@ class TableWriter:
         df.write.mode("overwrite").parquet(path)
         self.paths[name] = path
         return self.spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared checkpoint folder and
+    continue from the written copy (one job; executors lost later recompute nothing)."""
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matricula.sinks.store import cut_lineage
 from matricula.streaming.state import EnrolmentState, apply_arrivals, empty_state, writer_to
 
 MANIFEST_SCHEMA = "src_file string, version int"
@@ -48,7 +49,7 @@ def load_workbooks(
     )
     version = -1 if done is None else done
     state = empty_state(spark) if done is None else EnrolmentState.read(spark, f"{state_dir}/v{done:06d}")
-    tracks = track_keys.checkpoint()
+    tracks = cut_lineage(track_keys, "track-keys")
     names = [r["src_file"] for r in pending]
     for start in range(0, len(names), workbooks_per_commit):
         group = names[start : start + workbooks_per_commit]
