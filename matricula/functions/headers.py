@@ -47,3 +47,20 @@ def header_collisions(names: Column | str) -> Column:
     names = _col(names)
     repeated = F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1)
     return F.array_sort(F.array_distinct(repeated))
+
+
+def conform_frame(df, required, optional):
+    """``df`` with every optional column it lacks added as NULL text.
+
+    Raises ``ValueError`` naming the missing required columns, or the names that occur
+    twice, before any work is planned.
+    """
+    names = list(df.columns)
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"colliding column names: {repeated}")
+    missing = sorted(c for c in required if c not in names)
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    absent = [c for c in optional if c not in names]
+    return df.withColumns({c: F.lit(None).cast("string") for c in absent}) if absent else df

@@ -17,7 +17,17 @@ from matricula.operators.checks import check_foreign_keys, first_holder, held_by
 from matricula.operators.dedup import tag_extreme
 from matricula.plans.entities import EntityLoad, empty_counts, keep_first_load
 from matricula.sources.tables import enrolment_order, with_row_id
-from matricula.spec import ANNEES, ENROLMENT_CELLS, ENROLMENT_KEYS, ETUDIANTS, INSCRIPTIONS, STUDENT_TEXT
+from matricula.functions.headers import conform_frame
+from matricula.spec import (
+    ANNEES,
+    ENROLMENT_CELLS,
+    ENROLMENT_KEYS,
+    ENROLMENT_OPTIONAL,
+    ENROLMENT_REQUIRED,
+    ETUDIANTS,
+    INSCRIPTIONS,
+    STUDENT_TEXT,
+)
 
 DATE_CELLS = ("naissance_date", "cin_date")
 
@@ -28,8 +38,16 @@ def _empty_array():
 
 def stage_enrolments(enrolment_sheet: DataFrame) -> DataFrame:
     """Tokens to NULL, the track cell renamed ``id_parcours`` and key-normalized, the two
-    date cells parsed day-first; every other cell keeps its text (nothing trimmed)."""
+    date cells parsed day-first; every other cell keeps its text (nothing trimmed).
+
+    A sheet whose track column is plainly ``id_parcours`` is read the same way; missing
+    optional columns read as NULL; a missing required column raises before any work.
+    """
     sheet = with_row_id(enrolment_sheet)
+    if "id_parcours_caractere" not in sheet.columns and "id_parcours" in sheet.columns:
+        sheet = sheet.withColumnRenamed("id_parcours", "id_parcours_caractere")
+    required = [("id_parcours_caractere" if c == "id_parcours" else c) for c in ENROLMENT_REQUIRED]
+    sheet = conform_frame(sheet, required, ENROLMENT_OPTIONAL)
     cells = []
     for c in ENROLMENT_CELLS:
         if c == "id_parcours_caractere":

@@ -58,3 +58,19 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     path = f"{new_run_dir(spark, name)}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create, under ``root``, an empty Parquet table for each of the eight target tables
+    that does not exist yet; existing tables are left alone. Returns name -> path."""
+    from matricula.spec import LOAD_ORDER, TABLES
+
+    paths = {}
+    for name in LOAD_ORDER:
+        path = f"{root.rstrip('/')}/{name}"
+        try:
+            spark.read.parquet(path).schema
+        except Exception:  # no table there yet
+            spark.createDataFrame([], TABLES[name].schema).write.parquet(path)
+        paths[name] = path
+    return paths

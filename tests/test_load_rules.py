@@ -137,3 +137,28 @@ def test_missing_optional_column_overwrites_with_null(spark):
     source = spark.createDataFrame([("D1", None, None)], "code string, label string, description string")
     out = {r.code: (r.label, r.description) for r in upsert(stored, source, DOMAINES).collect()}
     assert out == {"D1": (None, "kept"), "D2": ("Other", None)}
+
+
+def test_absent_optional_column_reads_null_and_required_raises(spark):
+    import pytest
+
+    from matricula.plans.enrolment import stage_enrolments
+
+    sheet = S.enrolments(spark, [S.student("S1", code_inscription="E1", adresse="Lot 2")])
+    staged = stage_enrolments(sheet.drop("adresse").withColumnRenamed("id_parcours_caractere", "id_parcours"))
+    row = staged.first()
+    assert row.adresse is None and row.id_parcours == "P1"
+    with pytest.raises(ValueError, match="nom"):
+        stage_enrolments(sheet.drop("nom"))
+
+
+def test_create_tables_keeps_existing(spark, tmp_path):
+    from matricula.sinks.store import create_tables
+    from matricula.spec import LOAD_ORDER
+
+    root = str(tmp_path / "registry")
+    spark.createDataFrame([("D1", "x", None)], "code string, label string, description string").write.parquet(f"{root}/domaines")
+    paths = create_tables(spark, root)
+    assert list(paths) == list(LOAD_ORDER)
+    assert spark.read.parquet(paths["domaines"]).count() == 1
+    assert spark.read.parquet(paths["etudiants"]).count() == 0
