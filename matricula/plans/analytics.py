@@ -185,7 +185,7 @@ def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01, cou
     return heavy_hitters(keys, "key", share, counters).withColumnRenamed("key", "id_parcours")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating the expected results of the jobs above.
 
 PARENT_CHAIN_SQL = _d.with_load(
     "SELECT code_inscription, id_parcours, id_mention, composante_code, domaine_code, id_institution, institution_nom FROM chain"

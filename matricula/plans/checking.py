@@ -128,6 +128,17 @@ def reject_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return rej.groupBy("src_file", "entity", "error_class").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def reject_columns_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which target columns cause the rejects of a full load: per entity, error class and
+    column, the number of rejected source rows naming that column."""
+    rej = empty_load(spark, folder).rejects(spark)
+    return (
+        rej.select("entity", "error_class", F.explode("columns").alias("column_name"))
+        .groupBy("entity", "error_class", "column_name")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    )
+
+
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Seven checks over the stored tables; n counts the rows that break each (0: holds)."""
     students = read_table(spark, folder, "student_store")
@@ -194,7 +205,7 @@ def late_workbooks(spark: SparkSession, folder: str, end_month_day: str = "09-01
     return out.where(F.col("received_at") >= F.col("_end")).select("src_file", "annee", "received_at", days.alias("days_late"))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the sheets and stores registered as views.
+# DuckDB SQL stating the expected results of the jobs above, over the sheets and stores registered as views.
 
 FK_REJECTS_SQL = _d.with_load(
     "SELECT code_inscription, fk_cols AS columns, src_file, src_row FROM enr_flags WHERE status = 'fk'"

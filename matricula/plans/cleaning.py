@@ -255,7 +255,7 @@ def date_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
+# DuckDB SQL stating the expected results of the jobs above, over the sheets registered as views.
 
 _CELLS = list(ENROLMENT_CELLS)
 NULL_TOKEN_CELLS_SQL = (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the load rules, for testing the Spark jobs.
+"""DuckDB SQL restating the load rules, to test the Spark jobs against.
 
 The snippets mirror ``matricula.functions``; ``LOAD_CTES`` restates the whole load into
 empty tables as common table expressions over the staged sheets, registered as views

@@ -305,7 +305,7 @@ def all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     return all_or_nothing_report({"given": (sheets.institutions, sheets.hierarchy)})
 
 
-# Reference SQL (DuckDB) for the jobs above, over the sheets registered as views.
+# DuckDB SQL stating the expected results of the jobs above, over the sheets registered as views.
 
 ENROLMENT_STATUS_COUNTS_SQL = with_load(
     """SELECT s.status, CAST(count(e.status) AS BIGINT) AS n
@@ -445,3 +445,5 @@ FROM institution_sheet GROUP BY src_file
 UNION ALL SELECT src_file, count(*), count(DISTINCT {_duck.key('id_parcours')}), NULL FROM hierarchy_sheet GROUP BY src_file
 UNION ALL SELECT src_file, count(*), count(DISTINCT {_duck.key('code_inscription')}), count(DISTINCT {_duck.key('code_etudiant')})
 FROM enrolment_sheet GROUP BY src_file"""
+REJECT_COLUMNS_SQL = f"""SELECT entity, error_class, column_name, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT entity, error_class, unnest(columns) AS column_name FROM ({REJECT_TABLE_SQL})) GROUP BY ALL"""

@@ -81,7 +81,7 @@ def enrolment_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over the sheets and stores registered as views.
+# DuckDB SQL stating the expected results of the jobs above, over the sheets and stores registered as views.
 
 _STUDENT_COLS = ", ".join(ETUDIANTS.column_names)
 UPSERTED_STUDENTS_SQL = _d.with_load(

@@ -162,3 +162,19 @@ def test_create_tables_keeps_existing(spark, tmp_path):
     assert list(paths) == list(LOAD_ORDER)
     assert spark.read.parquet(paths["domaines"]).count() == 1
     assert spark.read.parquet(paths["etudiants"]).count() == 0
+
+
+def test_jdbc_delivery_plan_inserts_new_and_updates_changed(spark):
+    from matricula.sinks.jdbc import delivery_plan, plan_summary
+
+    new = spark.createDataFrame(
+        [("D1", "Sciences", None), ("D2", "Lettres", None), ("D3", "Droit", None)],
+        "code string, label string, description string",
+    )
+    current = spark.createDataFrame([("D1", "Sciences", None), ("D2", "Lettres anciennes", None)], "code string, label string, description string")
+    plan = delivery_plan({"domaines": new}, {"domaines": current})
+    inserts, updates = plan["domaines"]
+    assert [r.code for r in inserts.collect()] == ["D3"]
+    assert [(r.code, r.label) for r in updates.collect()] == [("D2", "Lettres")]
+    summary = plan_summary(spark, plan).collect()
+    assert [(r.table_name, r.delivery_order, r.rows_to_insert, r.rows_to_update) for r in summary] == [("domaines", 1, 1, 1)]
