@@ -169,12 +169,19 @@ def track_keys(spark: SparkSession, parcours: DataFrame | None) -> DataFrame:
     return parcours.select(F.col("id_parcours").alias("key"))
 
 
-def write_load(spark: SparkSession, sheets: Sheets, out_dir: str, current=None) -> LoadResult:
+def write_load(
+    spark: SparkSession,
+    sheets: Sheets,
+    out_dir: str,
+    current=None,
+    current_paths: dict[str, str | None] | None = None,
+) -> LoadResult:
     """Run the full load, writing each table to ``<out_dir>/<table>`` as it becomes final,
     then the reject table (``_rejects``, replaced on each run) and the report (``_report``).
 
-    Tables of a cancelled group are not written; ``_manifest`` lists, per table, whether
-    this run wrote it. Previous versions are only read, never touched.
+    Tables of a cancelled group are not written; ``_manifest`` lists, per table, where its
+    current version lives: the new folder, or for an unwritten table the previous version
+    (``current_paths``). Previous versions are only read, never touched.
     """
     from matricula.sinks.store import TableWriter
 
@@ -182,9 +189,25 @@ def write_load(spark: SparkSession, sheets: Sheets, out_dir: str, current=None)
     result = run_load(spark, sheets, current, materialize=writer)
     result.rejects(spark).write.mode("overwrite").parquet(writer.path("_rejects"))
     result.report(spark).write.mode("overwrite").parquet(writer.path("_report"))
+    previous = current_paths or {}
     manifest = spark.createDataFrame(
-        [(name, writer.paths.get(name), result.written[name]) for name in LOAD_ORDER],
+        [
+            (name, writer.paths.get(name) if result.written[name] else previous.get(name), result.written[name])
+            for name in LOAD_ORDER
+        ],
         "table_name string, path string, written boolean",
     )
     manifest.write.mode("overwrite").parquet(writer.path("_manifest"))
     return result
+
+
+def read_run(spark: SparkSession, run_dir: str) -> tuple[dict[str, DataFrame | None], dict[str, str | None]]:
+    """The tables a run left current (None for an empty table) and their paths, from its
+    manifest; the input for the next run's ``write_load``."""
+    rows = spark.read.parquet(f"{run_dir.rstrip('/')}/_manifest").collect()
+    paths = {r.table_name: r.path for r in rows}
+    tables = {
+        name: (spark.read.parquet(paths[name]).select(*TABLES[name].column_names) if paths.get(name) else None)
+        for name in LOAD_ORDER
+    }
+    return tables, paths

@@ -178,3 +178,19 @@ def test_jdbc_delivery_plan_inserts_new_and_updates_changed(spark):
     assert [(r.code, r.label) for r in updates.collect()] == [("D2", "Lettres")]
     summary = plan_summary(spark, plan).collect()
     assert [(r.table_name, r.delivery_order, r.rows_to_insert, r.rows_to_update) for r in summary] == [("domaines", 1, 1, 1)]
+
+
+def test_runs_chain_through_their_manifests(spark, tmp_path):
+    from matricula.plans.load import read_run, write_load
+
+    rows = [S.student("S1", code_inscription="E1"), S.student("S2", code_inscription="E2")]
+    first_dir, second_dir = str(tmp_path / "run1"), str(tmp_path / "run2")
+    write_load(spark, S.sheets(spark, rows), first_dir)
+    current, paths = read_run(spark, first_dir)
+    assert current["inscriptions"].count() == 2 and paths["inscriptions"].endswith("run1/inscriptions")
+    more = rows + [S.student("S3", code_inscription="E3")]
+    write_load(spark, S.sheets(spark, more, inst_rows=[("I1", None, "Public")]), second_dir, current, paths)
+    after, after_paths = read_run(spark, second_dir)
+    assert after["inscriptions"].count() == 3
+    # the hierarchy was cancelled in the second run: its tables stay at the first run's version
+    assert after_paths["parcours"] == paths["parcours"]
