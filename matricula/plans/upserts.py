@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matricula.operators.merge import changed_columns, upsert
 from matricula.plans import duck as _d
@@ -72,13 +71,9 @@ def enrolment_changes(spark: SparkSession, folder: str) -> DataFrame:
     accepted = result.loads["inscriptions"].accepted()
     stored = read_table(spark, folder, "enrolment_store").select(*INSCRIPTIONS.column_names)
     compare = INSCRIPTIONS.column_names[1:]
-    diff = changed_columns(stored, accepted, "code_inscription", compare)
-    # A stored code that no accepted row carries is left alone.
-    return diff.select(
-        "code_inscription",
-        F.when(F.col("change") == "untouched", F.lit("untouched")).otherwise(F.col("change")).alias("change"),
-        "changed_columns",
-    )
+    # A stored code that no accepted row carries is left alone ('untouched'); codes only
+    # in the accepted rows are inserts; the others compare their five columns.
+    return changed_columns(stored, accepted, "code_inscription", compare)
 
 
 # DuckDB SQL stating the expected results of the jobs above, over the sheets and stores registered as views.
