@@ -13,15 +13,16 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str, partitions: int
     """Add ``name`` = 1 + the number of rows sorting strictly before (rows must be distinct
     in ``order_cols``).
 
-    The rows are range-partitioned by the order, numbered inside each partition, and
+    The rows are range-partitioned by the order (adaptive execution merges small
+    neighbouring ranges unless ``partitions`` fixes the count), numbered inside each
+    partition, and
     shifted by the row counts of the partitions before it. Only the per-partition counts
     (one row per partition) are ranked globally; they are broadcast back, a size bounded
     by the partition count. The partitioned rows are written once, so both uses see the
     same split; reading them back keeps one file per range partition, in order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = cut_lineage(df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()), "ranked")
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    parted = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()), "ranked")
     local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
