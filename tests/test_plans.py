@@ -53,3 +53,11 @@ def test_report_covers_every_entity_and_status(spark, sf_small):
     assert len(rep) == 8
     for r in rep:
         assert r.rows_read == r.accepted + r.rejected + r.skipped + r.duplicate
+
+
+def test_parent_lookup_broadcasts_the_bounded_dimension(spark, sf_small):
+    from matricula.plans import analytics
+
+    text = _plan(analytics.lookup_parent(spark, sf_small))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "EqualTo(_status,accepted)" in text  # the status filter reaches the Parquet scan
