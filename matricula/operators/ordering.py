@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from matricula.sinks.store import cut_lineage
 
 
+def running_totals(df: DataFrame, order_cols: list[str], **sums: Column | str) -> DataFrame:
+    """Add, for each ``name=column``, the sum of that column over all rows sorting before.
+
+    ``order_cols`` must order the rows fully (rows equal in them should be equal in all that
+    matters). The rows are range-partitioned by the order and written once, summed up inside
+    each partition, and shifted by the totals of the partitions before it. Only those totals,
+    one row per partition, are gathered in one task and broadcast.
+    """
+    inner = {f"_v{i}": F.coalesce(F.expr(c) if isinstance(c, str) else c, F.lit(0)) for i, c in enumerate(sums.values())}
+    ranged = df.withColumns(inner).repartitionByRange(*order_cols)
+    parted = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()), "totals")
+    before = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parted.groupBy("_pid").agg(*[F.sum(v).alias(v) for v in inner])
+    offsets = offsets.select("_pid", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"{v}o") for v in inner])
+    local = parted.withColumns({f"{v}s": F.coalesce(F.sum(v).over(before), F.lit(0)) for v in inner})
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.select(*df.columns, *[(F.col(f"{v}s") + F.col(f"{v}o")).alias(n) for n, v in zip(sums, inner, strict=True)])
+
+
 def global_rank(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + the number of rows sorting strictly before (rows must be distinct
     in ``order_cols``).
