@@ -144,25 +144,23 @@ def predict(model: LanguageModel, text: Column) -> Column:
     the nearest codeword's share among all, from 0 to 1. ``ambiguous`` marks texts with
     two codewords about as near; ``runner_up`` names the second.
     """
+    none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(UNDETERMINED).alias("runner_up"), F.lit(False).alias("ambiguous"))
+    if not model.languages:
+        return none
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     @F.arrow_udf("lang string, score double, runner_up string, ambiguous boolean")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            done = [np.zeros((0, len(model.languages))), *(model.losses(x) for x in slices(batch))]
-            loss = np.concatenate(done) if model.languages else np.zeros((len(batch), 0))
-            order = np.argsort(loss, axis=1, kind="stable")
-            n = len(loss)
-            if not model.languages:
-                columns = [np.zeros(n, int), np.zeros(n), np.zeros(n, int), np.zeros(n, bool)]
-            else:
-                near = np.exp(-4 * (loss - loss.min(1, keepdims=True)))
-                second = order[:, 1] if len(model.languages) > 1 else np.full(n, -1)
-                gap = np.take_along_axis(loss, order[:, 1:2], 1)[:, 0] - loss.min(1) if len(model.languages) > 1 else np.ones(n)
-                columns = [order[:, 0], 1 / near.sum(1), second % len(names), gap < AMBIGUOUS_GAP * loss.min(1)]
-            yield pa.StructArray.from_arrays([names.take(pa.array(columns[0])), pa.array(columns[1]), names.take(pa.array(columns[2])), pa.array(columns[3])], ["lang", "score", "runner_up", "ambiguous"])
+            # an unreachable codeword for und is the runner-up where there is but one language
+            loss = np.concatenate([np.zeros((0, len(model.languages))), *(model.losses(x) for x in slices(batch))])
+            loss = np.concatenate([loss, np.full((len(loss), 1), 1e9)], axis=1)
+            order = np.argsort(loss, axis=1, kind="stable")[:, :2]
+            least, second = np.take_along_axis(loss, order, 1).T
+            share = 1 / np.exp(-4 * (loss - least[:, None])).sum(1)
+            columns = [names.take(pa.array(order[:, 0])), pa.array(share), names.take(pa.array(order[:, 1])), pa.array(second - least < AMBIGUOUS_GAP * least)]
+            yield pa.StructArray.from_arrays(columns, ["lang", "score", "runner_up", "ambiguous"])
 
-    none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(UNDETERMINED).alias("runner_up"), F.lit(False).alias("ambiguous"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decode(F.coalesce(text, F.lit("")))).otherwise(none)
 
 
