@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents more likely of good quality than not, as the folder's labels mark it."""
-    model = quality.fit(quality.labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = quality.fit(docs.select(F.col("doc_id").alias("key"), "text"), quality.open_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return docs.where(quality.score(model, F.col("text")) >= 0.5)
 
 

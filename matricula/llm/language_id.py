@@ -87,10 +87,11 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sample_by_class(labelled: DataFrame, label: str, key: str, rows_per_class: int) -> DataFrame:
-    """About ``rows_per_class`` rows of each label at most, chosen by a hash of ``key``."""
+    """About ``rows_per_class`` rows of each label at most, chosen by a hash of ``key``. The rates,
+    one row per label, are broadcast, so that texts stay where they are."""
     rates = labelled.groupBy(label).agg(F.least(F.lit(1.0), F.lit(rows_per_class) / F.count("*")).alias("_rate"))
     chance = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_003)) / 1_000_003
-    return labelled.join(rates, label).where(chance < F.col("_rate")).drop("_rate")
+    return labelled.join(F.broadcast(rates), label).where(chance < F.col("_rate")).drop("_rate")
 
 
 def fit(labelled: DataFrame, rows_per_language: int = 3000) -> LanguageModel:

@@ -80,23 +80,23 @@ class QualityModel:
         return 1 / (1 + np.exp(-self.slope * (np.array(margins, float) + self.bias)))
 
 
-def fit(labelled: DataFrame, rows_per_class: int = 3000) -> QualityModel:
-    """Learn from rows (key, text, label), label 1 for good and 0 for poor texts.
+def fit(texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> QualityModel:
+    """Learn from texts (key, text) and labels (key, label), label 1 for good and 0 for poor ones.
 
     The model is fitted on a sample of about ``rows_per_class`` whole texts of each label, chosen
-    by a hash of the key: its n-grams are found by Spark, and the descent runs over these few
-    thousand sets on the driver. Both labels weigh the same in all. Rows with a null label
+    by a hash of the key. The sampled labels are broadcast to the texts, whose n-grams Spark
+    finds; the descent runs over these few thousand sets on the driver. Both labels weigh the same in all. Rows with a null label
     are left out; with one label or none, every text scores one half.
     """
-    ship_package(labelled.sparkSession)
+    ship_package(texts.sparkSession)
 
     def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [f.astype(np.int32).tobytes() for f in features(b["text"])]
             yield pa.RecordBatch.from_pydict({"label": b["label"], "found": pa.array(found, pa.binary()), "key": b["key"]})
 
-    sample = sample_by_class(labelled.where("label IN (0, 1)"), "label", "key", rows_per_class)
-    sample = sample.select(F.col("label").cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text"), F.col("key").cast("string").alias("key"))
+    sample = cut_lineage(sample_by_class(labels.where("label IN (0, 1)"), "label", "key", rows_per_class), "quality-labels")
+    sample = texts.select("key", "text").join(F.broadcast(sample.select("key", "label")), "key").select(F.col("label").cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text"), F.col("key").cast("string").alias("key"))
     taken = cut_lineage(sample.mapInArrow(indicators, "label int, found binary, key string"), "quality-sample").orderBy("key").toPandas()
     y = np.where(taken["label"].to_numpy(int) == 1, 1, -1)
     if len(set(y)) < 2:
@@ -120,15 +120,14 @@ def score(model: QualityModel, text: Column) -> Column:
     return scores(F.coalesce(text, F.lit("")))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(key, text, label) of the labelled documents that learning may use."""
-    known = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
-    return docs.select(F.col("doc_id").alias("key"), "text").join(known, "key")
+def open_labels(labels: DataFrame) -> DataFrame:
+    """(key, label) of the labelled documents that learning may use."""
+    return labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
     """The quality of every document, as its labels mark it; two thirds of them teach it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    model = fit(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = fit(docs.withColumnRenamed("doc_id", "key"), open_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

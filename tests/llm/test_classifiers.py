@@ -60,7 +60,7 @@ def test_quality_held_out_accuracy(spark):
 
     rows = [(i, text(i % 4 > 0), int(i % 4 > 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "key long, text string, label int")
-    model = quality.fit(docs.where("key < 400"))
+    model = quality.fit(docs, docs.where("key < 400"))
     found = docs.where("key >= 400").select("label", quality.score(model, F.col("text")).alias("s")).collect()
     assert np.mean([(r.s >= 0.5) == r.label for r in found]) > 0.95
 
@@ -68,7 +68,7 @@ def test_quality_held_out_accuracy(spark):
 def test_quality_of_odd_texts(odd_docs, no_docs):
     rows = odd_docs.select(F.col("doc_id").alias("key"), "text", (F.col("doc_id") % 2).cast("int").alias("label"))
     for train in (rows, rows.where("label = 1"), rows.where("false")):
-        found = odd_docs.select(quality.score(quality.fit(train), F.col("text")).alias("s")).collect()
+        found = odd_docs.select(quality.score(quality.fit(rows, train.select("key", "label")), F.col("text")).alias("s")).collect()
         assert len(found) == 12 and all(0 <= r.s <= 1 for r in found)
 
 
