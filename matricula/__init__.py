@@ -3,7 +3,7 @@ clean, deduplicated, referentially sound relational tables.
 
 Sub-packages:
     functions  column expressions for cleaning cells (text, keys, dates, integers, headers)
-    operators  generic DataFrame operators (deduplication, checks, upsert, relations, sketches)
+    operators  generic DataFrame operators (deduplication, checks, upsert, relations)
     sources    readers for staged sheets and spreadsheet workbooks
     sinks      writers for table versions, reject tables and JDBC delivery
     plans      the academic-records loads and the reports built on them

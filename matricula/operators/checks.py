@@ -46,26 +46,19 @@ def check_foreign_keys(df: DataFrame, fks: Sequence[tuple[str, DataFrame]], out:
 
 
 def held_by_stored(df: DataFrame, stored: DataFrame, pk: str, tuple_cols: Sequence[str], out: str = "_stored_holder") -> DataFrame:
-    """Add ``out``: the stored row's key when a stored row with another key holds the tuple."""
+    """Add ``out``: the stored row's key when a stored row with another key holds the tuple (the
+    smallest such key, should several hold it)."""
     cond = F.lit(True)
     for c in tuple_cols:
         cond = cond & F.col(c).isNotNull()
-    held = stored.where(cond).select(*[F.col(c).alias(f"_st_{c}") for c in tuple_cols], F.col(pk).alias("_st_pk"))
+    held = stored.where(cond).groupBy(*[F.col(c).alias(f"_st_{c}") for c in tuple_cols]).agg(F.min(pk).alias("_st_pk"), F.max(pk).alias("_st_last"))
     on = [F.col(c) == F.col(f"_st_{c}") for c in tuple_cols]
     joined = df.join(held, on, "left")
-    joined = joined.withColumn(out, F.when(F.col("_st_pk") != F.col(pk), F.col("_st_pk")))
-    return joined.drop("_st_pk", *[f"_st_{c}" for c in tuple_cols])
+    joined = joined.withColumn(out, F.when(F.col("_st_pk") != F.col(pk), F.col("_st_pk")).when(F.col("_st_last") != F.col(pk), F.col("_st_last")))
+    return joined.drop("_st_pk", "_st_last", *[f"_st_{c}" for c in tuple_cols])
 
 
 def first_holder(df: DataFrame, tuple_cols: Sequence[str], order: str, survivor: Column, out: str = "_holds") -> DataFrame:
     """Add ``out``: among survivor rows with a complete tuple, whether the row is the first
     by ``order`` to hold it (NULL for rows that take no part; a NULL never collides)."""
     return tag_extreme(df, list(tuple_cols), order, out, agg=F.min, where=survivor)
-
-
-def classify(reasons: Sequence[tuple[str, Column]]) -> Column:
-    """The first class whose reason holds, as an ordered ``when`` chain; NULL if none."""
-    expr = None
-    for name, cond in reasons:
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr

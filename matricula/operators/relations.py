@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a parent table is joined by shuffle rather than broadcast.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is at most ``max_rows``;
-    otherwise unchanged, so the join falls back to a shuffle.
-
-    Use on tables that are already materialized, where the count is cheap; the count
-    stops once it passes the bound.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def lookup_parent(child: DataFrame, parent: DataFrame, fk: str, pk: str, columns: Sequence[str]) -> DataFrame:
     """``child`` with the parent's ``columns`` added by a left join on ``fk = pk``.
 

@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matricula.functions.text import clean_text, normalize_key
 from matricula.operators import relations as rel
-from matricula.operators.sketches import heavy_hitters
 from matricula.plans import duck as _d
 from matricula.plans.enrolment import stage_enrolments
-from matricula.plans.loading import empty_load
+from matricula.plans.loading import empty_load, hierarchy_stage
 from matricula.sinks.store import cut_lineage
 from matricula.sources.tables import enrolment_order, read_sheet, read_table
 from matricula.spec import STUDENT_ATTRIBUTES
 
 
-def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per written track with its whole parent chain.
+def track_dimension(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
+    """One row per track of the loaded tables, with its whole parent chain.
 
-    The hierarchy tables are small and fixed-size, so the chain is joined among them
-    first; enrolments then need a single join on the track key.
+    The hierarchy tables are joined among themselves first; enrolments then need a single join
+    on the track key.
     """
-    t = empty_load(spark, folder).tables
-    parcours, mentions, composantes, institutions = t["parcours"], t["mentions"], t["composantes"], t["institutions"]
+    parcours, mentions, composantes, institutions = (tables[t] for t in ("parcours", "mentions", "composantes", "institutions"))
     if parcours is None:
         return spark.createDataFrame(
             [],
@@ -33,36 +31,33 @@ def track_dimension(spark: SparkSession, folder: str) -> DataFrame:
     dim = parcours.select("id_parcours", F.col("mention_id").alias("id_mention"))
     dim = rel.lookup_parent(dim, mentions, "id_mention", "id_mention", ["composante_code", "domaine_code"])
     dim = rel.lookup_parent(dim, composantes, "composante_code", "code", ["id_institution"])
-    dim = rel.lookup_parent(
+    return rel.lookup_parent(
         dim, institutions.select("id_institution", F.col("nom").alias("institution_nom")), "id_institution", "id_institution", ["institution_nom"]
     )
-    return dim
+
+
+def _enrolments_with_parents(spark: SparkSession, folder: str) -> DataFrame:
+    result = empty_load(spark, folder)
+    dim = cut_lineage(track_dimension(spark, result.tables), "track-dimension")
+    return result.loads["inscriptions"].accepted().join(dim, "id_parcours", "left")
 
 
 def lookup_parent(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded enrolment with its track, programme, faculty, field and institution."""
-    enrol = empty_load(spark, folder).loads["inscriptions"].accepted()
-    dim = rel.broadcast_if_small(cut_lineage(track_dimension(spark, folder), "track-dimension"))
-    return enrol.select("code_inscription", "id_parcours").join(dim, "id_parcours", "left").select(
+    return _enrolments_with_parents(spark, folder).select(
         "code_inscription", "id_parcours", "id_mention", "composante_code", "domaine_code", "id_institution", "institution_nom"
     )
 
 
 def collect_children(spark: SparkSession, folder: str) -> DataFrame:
     """Each written programme with the sorted list of its written tracks."""
-    t = empty_load(spark, folder).tables
+    t = hierarchy_stage(spark, folder).tables
     if t["mentions"] is None:
         return spark.createDataFrame([], "id_mention string, tracks array<string>, n_tracks int")
     out = rel.collect_children(t["mentions"].select("id_mention"), t["parcours"], "id_mention", "mention_id", "id_parcours", "tracks")
     return out.select("id_mention", "tracks", F.size("tracks").cast("int").alias("n_tracks"))
 
 
-def _enrolments_with_parents(spark: SparkSession, folder: str) -> DataFrame:
-    enrol = empty_load(spark, folder).loads["inscriptions"].accepted()
-    parents = lookup_parent(spark, folder).drop("id_parcours")
-    return enrol.join(parents, "code_inscription")
-
-
 def enrolments_by_programme(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded enrolments and distinct students per institution, faculty, programme, year and level."""
     keys = ["id_institution", "composante_code", "id_mention", "annee_universitaire", "niveau"]
@@ -80,21 +75,41 @@ def students_per_institution_year(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def student_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each loaded student with the ordered list of their loaded enrolments."""
-    result = empty_load(spark, folder)
-    students = result.loads["etudiants"].accepted().select("code_etudiant")
-    enrol = result.loads["inscriptions"].accepted()
-    item = F.struct("annee_universitaire", "niveau", "id_parcours", "code_inscription")
-    lists = enrol.groupBy("code_etudiant").agg(F.array_sort(F.collect_list(item)).alias("enrolments"))
-    empty = F.array().cast(
-        "array<struct<annee_universitaire:string,niveau:string,id_parcours:string,code_inscription:string>>"
-    )
-    out = students.join(lists, "code_etudiant", "left").withColumn("enrolments", F.coalesce("enrolments", empty))
+def histories(students: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Each student with the list of their enrolments, by year, level and enrolment code."""
+    item = F.struct("annee_universitaire", "niveau", "code_inscription", "id_parcours")
+    lists = enrolments.groupBy("code_etudiant").agg(F.array_sort(F.collect_list(item)).alias("enrolments"))
+    fields = ("annee_universitaire", "niveau", "id_parcours", "code_inscription")
+    ordered = F.transform("enrolments", lambda x: F.struct(*[x[c].alias(c) for c in fields]))
+    empty = F.array().cast("array<struct<" + ",".join(f"{c}:string" for c in fields) + ">>")
+    out = students.select("code_etudiant").join(lists, "code_etudiant", "left").withColumn("enrolments", F.coalesce(ordered, empty))
     years = F.size(F.array_distinct(F.transform("enrolments", lambda x: x["annee_universitaire"])))
     return out.select("code_etudiant", "enrolments", years.cast("int").alias("n_years"))
 
 
+def student_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded student with the ordered list of their loaded enrolments."""
+    loads = empty_load(spark, folder).loads
+    return histories(loads["etudiants"].accepted(), loads["inscriptions"].accepted())
+
+
+def programme_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many students of each programme and entry year are enrolled in it again one, two or
+    more years later, up to the latest year on file; zeros included."""
+    tracks = read_table(spark, folder, "track_store").select("id_parcours", "mention_id").where("mention_id IS NOT NULL")
+    first, second = (F.regexp_extract("annee_universitaire", r"^([0-9]{4})-([0-9]{4})$", i) for i in (1, 2))
+    rows = read_table(spark, folder, "enrolment_store").where("code_etudiant IS NOT NULL").join(tracks, "id_parcours")
+    rows = rows.select("mention_id", "code_etudiant", first.alias("y"), second.alias("z")).where("y != ''")
+    rows = rows.selectExpr("mention_id", "code_etudiant", "CAST(y AS INT) AS y", "CAST(z AS INT) AS z").where("z = y + 1")
+    years = rows.groupBy("mention_id", "code_etudiant").agg(F.collect_set("y").alias("years")).withColumn("entry", F.array_min("years"))
+    back = years.select("mention_id", "entry", F.explode("years").alias("y")).groupBy("mention_id", "entry", (F.col("y") - F.col("entry")).alias("years_since")).agg(F.count("*").alias("retained"))
+    latest = rows.agg(F.max("y")).first()[0] or 0
+    cohorts = back.where("years_since = 0").select("mention_id", "entry", F.col("retained").alias("n_students"), F.explode(F.sequence(F.lit(0), latest - F.col("entry"))).alias("years_since"))
+    found = cohorts.join(back, ["mention_id", "entry", "years_since"], "left").withColumn("retained", F.coalesce("retained", F.lit(0)))
+    name = F.format_string("%04d-%04d", "entry", F.col("entry") + 1)
+    return found.select("mention_id", name.alias("cohort"), "years_since", "n_students", "retained", (F.col("retained") / F.col("n_students")).alias("share"))
+
+
 def level_progression(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of level transitions from one academic year to the next.
 
@@ -145,44 +160,26 @@ def student_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     return out.where((F.size("drifting") > 0) | (F.size("filled_later") > 0))
 
 
-def approx_distinct_students(
-    spark: SparkSession, folder: str, rsd: float = 0.004, exact_below: int = 100_000
-) -> DataFrame:
-    """Approximate distinct student codes per academic year over the raw sheet.
+def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct student codes per academic year over the raw sheet, in one pass.
 
-    Large years use HyperLogLog++ (relative standard error ``rsd``, so 2% is five standard
-    errors). A sketch cannot be exact on a handful of codes (one register collision among
-    13 codes is already 8% off), so years estimated below ``exact_below`` are recounted
-    exactly; that second pass only shuffles the distinct (year, code) pairs of those
-    small years, at most ``exact_below`` per year.
+    The sketch has 2**17 registers, so that its relative standard error is 0.3%, and small
+    years are all but exact.
     """
-    from matricula.operators.relations import broadcast_if_small
-
     sheet = read_table(spark, folder, "enrolment_sheet").select(
         normalize_key("annee_universitaire").alias("annee_universitaire"),
         normalize_key("code_etudiant").alias("code_etudiant"),
     )
-    est = cut_lineage(
-        sheet.groupBy("annee_universitaire").agg(F.approx_count_distinct("code_etudiant", rsd).alias("_est")),
-        "year-estimates",
-    )
-    small = broadcast_if_small(est.where(F.col("_est") < exact_below).select(F.col("annee_universitaire").alias("_y")))
-    exact = (
-        sheet.join(small, sheet["annee_universitaire"].eqNullSafe(small["_y"]), "left_semi")
-        .groupBy("annee_universitaire")
-        .agg(F.count_distinct("code_etudiant").alias("_exact"))
-        .withColumnRenamed("annee_universitaire", "_y")
-    )
-    joined = est.join(exact, est["annee_universitaire"].eqNullSafe(exact["_y"]), "left")
-    return joined.select("annee_universitaire", F.coalesce("_exact", "_est").cast("bigint").alias("n_students"))
+    sketch = F.hll_sketch_agg("code_etudiant", 17)
+    return sheet.groupBy("annee_universitaire").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("n_students"))
 
 
-def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01, counters: int = 4000) -> DataFrame:
-    """Tracks holding at least ``share`` of all enrolment rows, with approximate counts,
-    in one pass over the raw sheet."""
-    sheet = read_table(spark, folder, "enrolment_sheet")
-    keys = sheet.select(normalize_key("id_parcours_caractere").alias("key"))
-    return heavy_hitters(keys, "key", share, counters).withColumnRenamed("key", "id_parcours")
+def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Tracks holding at least ``share`` of all enrolment rows, with their counts. Rows are
+    counted before the shuffle, so one pass is as cheap as a sketch, and exact."""
+    counts = read_table(spark, folder, "enrolment_sheet").groupBy(normalize_key("id_parcours_caractere").alias("id_parcours")).agg(F.count("*").alias("n_rows"))
+    total = F.sum("n_rows").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where((F.col("n_rows") >= share * F.col("_total")) & F.col("id_parcours").isNotNull()).drop("_total")
 
 
 # DuckDB SQL stating the expected results of the jobs above.
@@ -243,3 +240,13 @@ SELECT code_etudiant, CAST(rows AS BIGINT) AS rows, drifting, filled_later FROM
     "FROM enr JOIN (SELECT src_file AS sf2, src_row AS sr2, received_at AS ra2, bacc_annee AS bacc_text, "
     "row_number() OVER (ORDER BY received_at, src_file, src_row) AS seq2 FROM enrolment_sheet) ON seq2 = seq)\n, g AS (",
 )
+PROGRAMME_RETENTION_SQL = """WITH r AS (SELECT DISTINCT t.mention_id, e.code_etudiant, CAST(substr(e.annee_universitaire, 1, 4) AS INTEGER) AS y
+  FROM enrolment_store e JOIN track_store t USING (id_parcours)
+  WHERE t.mention_id IS NOT NULL AND e.code_etudiant IS NOT NULL AND regexp_matches(e.annee_universitaire, '^[0-9]{4}-[0-9]{4}$')
+    AND CAST(substr(e.annee_universitaire, 6, 4) AS INTEGER) = CAST(substr(e.annee_universitaire, 1, 4) AS INTEGER) + 1),
+c AS (SELECT mention_id, code_etudiant, min(y) AS entry FROM r GROUP BY ALL),
+g AS (SELECT mention_id, entry, count(*) AS n, unnest(range(0, (SELECT max(y) FROM r) - entry + 1)) AS since FROM c GROUP BY mention_id, entry)
+SELECT g.mention_id, concat(g.entry, '-', g.entry + 1) AS cohort, CAST(g.since AS INTEGER) AS years_since, CAST(g.n AS BIGINT) AS n_students,
+  CAST(count(r.y) AS BIGINT) AS retained, count(r.y) / g.n AS share
+FROM g JOIN c ON c.mention_id = g.mention_id AND c.entry = g.entry
+LEFT JOIN r ON r.mention_id = c.mention_id AND r.code_etudiant = c.code_etudiant AND r.y = g.entry + g.since GROUP BY g.mention_id, g.entry, g.since, g.n"""

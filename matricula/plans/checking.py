@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from matricula.functions.text import normalize_key, over_limit_columns
 from matricula.plans.hierarchy import institution_rows
-from matricula.plans.loading import empty_load
+from matricula.plans.enrolment import student_load
+from matricula.plans.loading import empty_load, staged_sheet
 from matricula.operators.checks import check_not_null as null_columns
 from matricula.operators.dedup import keep_first
 from matricula.plans import duck as _d
@@ -36,7 +37,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
     """Counted student rows with values over their column limits, naming every column."""
-    rows = empty_load(spark, folder).loads["etudiants"].rows
+    rows = student_load(staged_sheet(spark, folder)).rows
     over = over_limit_columns(ETUDIANTS.limits)
     return rows.select("code_etudiant", over.alias("columns"), "src_file", "src_row").where(F.size("columns") > 0)
 
@@ -199,7 +200,7 @@ def late_workbooks(spark: SparkSession, folder: str, end_month_day: str = "09-01
         F.min(F.struct(F.negative("_n").alias("neg_n"), F.col("annee"))).alias("_best")
     ).select("src_file", F.col("_best.annee").alias("annee"))
     received = sheet.groupBy("src_file").agg(F.min("received_at").alias("received_at"))
-    end = F.to_timestamp(F.concat(F.substring("annee", 6, 4), F.lit(f"-{end_month_day} 00:00:00")))
+    end = F.to_timestamp(F.concat(F.substring("annee", 6, 4), F.lit(f"-{end_month_day} 00:00:00Z")))
     out = best.join(received, "src_file").withColumn("_end", end)
     days = F.floor((F.unix_seconds("received_at") - F.unix_seconds("_end")) / F.lit(86400)).cast("int")
     return out.where(F.col("received_at") >= F.col("_end")).select("src_file", "annee", "received_at", days.alias("days_late"))

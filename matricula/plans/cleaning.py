@@ -22,7 +22,7 @@ from matricula.functions.text import clean_text, is_missing_token, normalize_key
 from matricula.operators.dedup import keep_first, keep_last
 from matricula.operators.ordering import global_rank
 from matricula.plans import duck as _d
-from matricula.plans.enrolment import stage_enrolments
+from matricula.plans.enrolment import stage_enrolments, staged_keys
 from matricula.plans.hierarchy import stage_metadata
 from matricula.sources.tables import enrolment_order, read_sheet, read_table
 from matricula.spec import ENROLMENT_CELLS, ENROLMENT_KEYS, ENROLMENT_OPTIONAL, ENROLMENT_REQUIRED, ETUDIANTS
@@ -146,7 +146,7 @@ def stage_enrolments_job(spark: SparkSession, folder: str) -> DataFrame:
 def require_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Enrolment rows whose five required keys are all present after normalization."""
     staged = stage_enrolments(read_sheet(spark, folder, "enrolment_sheet"))
-    keys = staged.select("src_file", "src_row", *[normalize_key(k).alias(k) for k in ENROLMENT_KEYS])
+    keys = staged.select("src_file", "src_row", *staged_keys())
     return keys.na.drop(subset=list(ENROLMENT_KEYS))
 
 

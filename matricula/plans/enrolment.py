@@ -113,10 +113,16 @@ def student_load(staged: DataFrame) -> EntityLoad:
     return load
 
 
+def staged_keys() -> list:
+    """The five keys of a staged row, normalized; staging has done so with the track key, and a
+    second pass could take a padded token that the first left for missing."""
+    return [F.col(k) if k == "id_parcours" else normalize_key(k).alias(k) for k in ENROLMENT_KEYS]
+
+
 def enrolment_rows(staged: DataFrame) -> DataFrame:
     """The five keys (normalized) and the cleaned study mode of every row, with position."""
     return staged.select(
-        *[normalize_key(k).alias(k) for k in ENROLMENT_KEYS],
+        *staged_keys(),
         clean_text("formation").alias("formation"),
         "src_file",
         "src_row",
@@ -142,11 +148,9 @@ def enrolment_statuses(
     Rows missing a key are set aside before any join, so NULL keys never meet in one
     partition. ``materialize(name, df)`` (optional) persists the checked rows once, so
     the two keep-last and first-holder passes do not each redo the parent joins. The
-    year and track key sets are bounded (one row per year or track); they are broadcast
-    after a counted size check, so the sheet is not shuffled for them.
+    year and track key sets hold one row per year or track; Spark broadcasts them while their
+    measured size allows, so the sheet is not shuffled for them.
     """
-    from matricula.operators.relations import broadcast_if_small
-
     materialize = materialize or (lambda name, df: df)
     rows = enrolment_rows(staged)
     skip = F.lit(False)
@@ -168,8 +172,8 @@ def enrolment_statuses(
         keyed,
         [
             ("code_etudiant", student_keys),
-            ("annee_universitaire", broadcast_if_small(year_keys)),
-            ("id_parcours", broadcast_if_small(track_keys)),
+            ("annee_universitaire", year_keys),
+            ("id_parcours", track_keys),
         ],
     )
     early = F.when(F.size("_data") > 0, F.lit("data")).when(F.size("_fk") > 0, F.lit("fk"))

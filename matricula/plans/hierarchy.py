@@ -161,10 +161,6 @@ def keys_of(*tables: DataFrame | None, key: str) -> DataFrame:
     return out
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLES[name].schema)
-
-
 def empty_load(spark: SparkSession, name: str) -> EntityLoad:
     spec = TABLES[name]
     schema = spec.schema.add("_status", T.StringType()).add("_columns", T.ArrayType(T.StringType()))

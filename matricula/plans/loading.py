@@ -1,8 +1,8 @@
 """Load jobs: each entity on its own, each stage, the full load and its outputs.
 
-Every job takes the session and the folder holding the sheets. Jobs that load into
-empty tables share one run of the load per session and folder; its intermediate results
-are reliable checkpoints, so later jobs start from them instead of the whole lineage.
+Every job takes the session and the folder holding the sheets, and runs only the stages it
+needs. Jobs that need the full load share one run of it for as long as the folder's files stay
+the same; its intermediate results lie in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,30 +16,38 @@ from matricula.plans.duck import with_load
 from matricula.plans.entities import EntityLoad
 from matricula.plans.load import LoadResult, Sheets, empty_tables, run_load, stored_tables, write_load
 from matricula.session import new_run_dir
-from matricula.sinks.store import Checkpointer
+from matricula.plans.enrolment import stage_enrolments, student_load, year_load
+from matricula.sinks.store import Checkpointer, TableWriter
+from matricula.sources.tables import SHEETS, STORES, read_sheet, read_table
 from matricula.spec import ENROLMENT_STAGE, LOAD_ORDER, REJECT_CLASSES, TABLES
 
 ENROLMENT_STATUSES = ("skipped", "data", "fk", "superseded", "unique", "accepted")
-_CACHE: dict[tuple, object] = {}
+_CACHE: dict[tuple, tuple] = {}
 
 
-def _cached(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId, *key)
-    if full not in _CACHE:
-        _CACHE[full] = build()
-    return _CACHE[full]
+def _cached(spark: SparkSession, kind: str, folder: str, tables: tuple[str, ...], build):
+    """What ``build`` returned for these tables of the folder, as long as their files are the
+    same by path, size and time of change."""
+    seen = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = tuple(read_table(spark, folder, t).select(*seen).distinct().agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for t in tables)
+    key = (spark.sparkContext.applicationId, kind, folder)
+    if key not in _CACHE or _CACHE[key][0] != files:
+        _CACHE[key] = (files, build())
+    return _CACHE[key][1]
 
 
 def empty_load(spark: SparkSession, folder: str) -> LoadResult:
-    """The full load of the folder's sheets into empty tables (computed once per session)."""
-    return _cached(spark, ("empty", folder), lambda: run_load(spark, Sheets.read(spark, folder), empty_tables()))
+    """The full load of the folder's sheets into empty tables ."""
+    return _cached(spark, "empty", folder, SHEETS, lambda: run_load(spark, Sheets.read(spark, folder), empty_tables()))
 
 
 def stored_load(spark: SparkSession, folder: str) -> LoadResult:
-    """The full load of the folder's sheets over its stored tables (computed once per session)."""
+    """The full load of the folder's sheets over its stored tables."""
     return _cached(
         spark,
-        ("stored", folder),
+        "stored",
+        folder,
+        (*SHEETS, *STORES.values()),
         lambda: run_load(spark, Sheets.read(spark, folder), stored_tables(spark, folder)),
     )
 
@@ -50,13 +58,12 @@ def entity_chain(spark: SparkSession, folder: str) -> dict[str, EntityLoad]:
 
     def build():
         ck = Checkpointer(spark)
-        sheets = Sheets.read(spark, folder)
-        inst = hi.load_institutions(sheets.institutions)
+        inst = hi.load_institutions(read_sheet(spark, folder, "institution_sheet"))
         inst.rows = ck("inst", inst.rows)
         inst_keys = inst.accepted().select("id_institution")
         if not inst.rejects().isEmpty():
             inst_keys = inst_keys.limit(0)
-        staged = ck("staged", hi.stage_metadata(sheets.hierarchy))
+        staged = ck("staged", hi.stage_metadata(read_sheet(spark, folder, "hierarchy_sheet")))
         fac = hi.load_faculties(staged, inst_keys)
         fac.rows = ck("fac", fac.rows)
         dom = hi.load_domains(staged)
@@ -67,15 +74,16 @@ def entity_chain(spark: SparkSession, folder: str) -> dict[str, EntityLoad]:
         par.rows = ck("par", par.rows)
         return {"institutions": inst, "composantes": fac, "domaines": dom, "mentions": men, "parcours": par}
 
-    return _cached(spark, ("chain", folder), build)
+    return _cached(spark, "chain", folder, SHEETS[:2], build)
 
 
 def load_institutions(spark: SparkSession, folder: str) -> DataFrame:
-    """Institutions: first row per id, checked; nothing at all when any row is rejected."""
+    """Institutions: first row per id, checked. The table is written to a new run folder and
+    read back, unless any row is rejected: then nothing is written or returned."""
     inst = entity_chain(spark, folder)["institutions"]
     if not inst.rejects().isEmpty():
         return inst.accepted().limit(0)
-    return inst.accepted()
+    return TableWriter(spark, new_run_dir(spark, "institutions"))("institutions", inst.accepted())
 
 
 def load_faculties(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,14 +106,19 @@ def load_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return entity_chain(spark, folder)["parcours"].accepted()
 
 
+def staged_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's staged enrolment sheet; years and students need no other."""
+    return stage_enrolments(read_sheet(spark, folder, "enrolment_sheet"))
+
+
 def load_years(spark: SparkSession, folder: str) -> DataFrame:
     """Academic years: distinct cleaned years of every row, overlong ones set aside."""
-    return empty_load(spark, folder).loads["annees_universitaires"].accepted()
+    return year_load(staged_sheet(spark, folder)).accepted()
 
 
 def load_students(spark: SparkSession, folder: str) -> DataFrame:
     """Students: the first row per cleaned code, bad first rows rejected without replacement."""
-    return empty_load(spark, folder).loads["etudiants"].accepted()
+    return student_load(staged_sheet(spark, folder)).accepted()
 
 
 def load_enrolments(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +130,22 @@ def load_enrolments(spark: SparkSession, folder: str) -> DataFrame:
 _PARENT_KEY = {"composantes": "id_institution", "mentions": "composante_code", "parcours": "mention_id"}
 
 
+def hierarchy_stage(spark: SparkSession, folder: str, materialize=None) -> hi.HierarchyLoad:
+    """The hierarchy stage alone, into empty tables; the enrolment sheet isn't read."""
+    sheets = (read_sheet(spark, folder, name) for name in SHEETS[:2])
+    return hi.load_hierarchy(spark, *sheets, empty_tables(), materialize or Checkpointer(spark))
+
+
 def load_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the five hierarchy tables written by the stage: entity, key, parent key."""
-    result = empty_load(spark, folder)
+    """Rows of the five hierarchy tables written by the stage: entity, key, parent key.
+
+    The tables go to a new run folder, with ``_outcome``: per table, whether its group was
+    written, and how many rows were rejected.
+    """
+    writer = TableWriter(spark, new_run_dir(spark, "hierarchy"))
+    result = hierarchy_stage(spark, folder, writer)
+    outcome = [(name, result.written[name], load.rejects().count()) for name, load in result.loads.items()]
+    spark.createDataFrame(outcome, "entity string, written boolean, rejects bigint").write.parquet(writer.path("_outcome"))
     out = spark.createDataFrame([], "entity string, pk string, parent_key string")
     for name in ("institutions", "composantes", "domaines", "mentions", "parcours"):
         if not result.written[name]:
@@ -196,8 +222,10 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The reject table of a full load into empty tables."""
-    return empty_load(spark, folder).rejects(spark)
+    """The reject table of a full load into empty tables, written to a new run folder."""
+    path = f"{new_run_dir(spark, 'rejects')}/_rejects"
+    empty_load(spark, folder).rejects(spark).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_enrolment_stage(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matricula.operators.merge import changed_columns, upsert
 from matricula.plans import duck as _d
-from matricula.plans.loading import empty_load, entity_chain, stored_load
+from matricula.plans.loading import entity_chain, load_students, load_years, staged_sheet, stored_load
+from matricula.plans.enrolment import student_rows
 from matricula.session import new_run_dir
 from matricula.sources.tables import read_table
 from matricula.spec import ANNEES, ETUDIANTS, INSCRIPTIONS, PARCOURS
@@ -21,14 +23,14 @@ def _write_version(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def upsert_students(spark: SparkSession, folder: str) -> DataFrame:
     """The stored students after upserting the sheet's loaded students."""
-    source = empty_load(spark, folder).loads["etudiants"].accepted()
+    source = load_students(spark, folder)
     stored = read_table(spark, folder, "student_store")
     return _write_version(spark, "etudiants", upsert(stored, source, ETUDIANTS))
 
 
 def upsert_years(spark: SparkSession, folder: str) -> DataFrame:
     """The stored years after upserting the sheet's accepted years (descriptions kept)."""
-    source = empty_load(spark, folder).loads["annees_universitaires"].accepted()
+    source = load_years(spark, folder)
     stored = read_table(spark, folder, "year_store")
     return _write_version(spark, "annees_universitaires", upsert(stored, source, ANNEES))
 
@@ -52,11 +54,27 @@ def upsert_enrolments(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What upserting the sheet's students would do to each stored or new student code."""
-    source = empty_load(spark, folder).loads["etudiants"].accepted()
+    source = load_students(spark, folder)
     stored = read_table(spark, folder, "student_store")
     return changed_columns(stored, source, "code_etudiant", [c for c in ETUDIANTS.column_names[1:]])
 
 
+def student_store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored student: whether the sheet still has the code, when a row with it last came, and
+    which details differ from the newest value that the sheet gives.
+
+    A missing value is never a change, so each detail's newest value may come from another row.
+    All of it is one aggregation by code, whatever a student's number of rows.
+    """
+    details = ETUDIANTS.column_names[1:]
+    rows = student_rows(staged_sheet(spark, folder)).where("code_etudiant IS NOT NULL")
+    newest = [F.max(F.when(F.col(c).isNotNull() & (F.col(c).cast("string") != ""), F.struct("_order", F.col(c).alias("value")))).alias(f"_{c}") for c in details]
+    sheet = rows.groupBy("code_etudiant").agg(F.max("_order.received_at").alias("last_received_at"), F.lit(True).alias("_there"), *newest)
+    changed = [F.when(F.col(f"_{c}").isNotNull() & ~F.col(f"_{c}.value").eqNullSafe(F.col(c)), F.lit(c)) for c in sorted(details)]
+    return read_table(spark, folder, "student_store").join(sheet, "code_etudiant", "left").select(
+        "code_etudiant", F.coalesce("_there", F.lit(False)).alias("in_sheet"), "last_received_at", F.array_compact(F.array(*changed)).alias("changed"))
+
+
 def track_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the hierarchy sheet would do to each stored or new track."""
     source = entity_chain(spark, folder)["parcours"].accepted()

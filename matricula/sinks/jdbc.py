@@ -33,7 +33,7 @@ def delivery_plan(tables: dict[str, DataFrame | None], current: dict[str, DataFr
         inserts = df.join(target.select(spec.pk), spec.pk, "left_anti")
         same = F.lit(True)
         for c in cols:
-            if c != spec.pk:
+            if c != spec.pk and c not in spec.kept:
                 same = same & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
         updates = df.join(target, spec.pk).where(~same).select(*cols)
         plan[name] = (inserts, updates)
@@ -86,6 +86,6 @@ def deliver(spark: SparkSession, tables: dict[str, DataFrame | None], url: str,
         sets = ", ".join(
             f"{c} = (SELECT s.{c} FROM {staging} s WHERE s.{spec.pk} = {name}.{spec.pk})"
             for c in spec.column_names
-            if c != spec.pk
+            if c != spec.pk and c not in spec.kept
         )
         _execute(spark, url, properties, f"UPDATE {name} SET {sets} WHERE {spec.pk} IN (SELECT {spec.pk} FROM {staging})")

@@ -8,6 +8,7 @@ a complete new version beside the previous one, which stays intact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from matricula.session import new_run_dir
@@ -34,7 +35,8 @@ class Checkpointer:
 
 
 class TableWriter:
-    """Write each result to ``<out_dir>/<name>`` and continue from the written copy."""
+    """Write each table to ``<out_dir>/<name>`` and continue from the written copy. Names that
+    begin with ``_`` are intermediate results; they go to the work folder, not to the run's."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -45,6 +47,8 @@ class TableWriter:
         return f"{self.out_dir}/{name}"
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if name.startswith("_"):
+            return cut_lineage(df, name.strip("_"))
         path = self.path(name)
         df.write.mode("overwrite").parquet(path)
         self.paths[name] = path
@@ -60,6 +64,27 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; other faults are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def prepared_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the missing ones of the eight target tables under ``root``; per table: whether
+    this run created it, its columns with their types, and its number of rows."""
+    from matricula.spec import LOAD_ORDER
+
+    there = {name for name in LOAD_ORDER if read_existing(spark, f"{root.rstrip('/')}/{name}") is not None}
+    tables = {name: spark.read.parquet(path) for name, path in create_tables(spark, root).items()}
+    rows = [(name, name not in there, sorted(f"{c} {kind}" for c, kind in t.dtypes), t.count()) for name, t in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, created boolean, columns array<string>, n_rows bigint")
+
+
 def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """Create, under ``root``, an empty Parquet table for each of the eight target tables
     that does not exist yet; existing tables are left alone. Returns name -> path."""
@@ -68,9 +93,7 @@ def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
     paths = {}
     for name in LOAD_ORDER:
         path = f"{root.rstrip('/')}/{name}"
-        try:
-            spark.read.parquet(path).schema
-        except Exception:  # no table there yet
+        if read_existing(spark, path) is None:
             spark.createDataFrame([], TABLES[name].schema).write.parquet(path)
         paths[name] = path
     return paths

@@ -1,8 +1,7 @@
-"""Resumable enrolment loads: workbooks are applied in arrival order and committed in
-groups; a manifest of committed workbooks lets a restart skip them.
+"""Resumable enrolment loads: each call commits the workbooks it is given; a manifest of
+committed workbooks lets a restart skip them.
 
-Commit protocol per group: the new state version is written first, then the group's
-workbooks are appended to the manifest with that version. A stop between the two
+Commit protocol: the new state version is written first, then the commit's workbooks are appended to the manifest with that version. A stop between the two
 leaves the manifest at the previous version; the restart rewrites the version from the
 same inputs. Stored tables are thus always a whole number of workbooks.
 """
@@ -12,49 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.sinks.store import cut_lineage
+from matricula.sinks.store import cut_lineage, read_existing
 from matricula.streaming.state import EnrolmentState, apply_arrivals, empty_state, writer_to
 
 MANIFEST_SCHEMA = "src_file string, version int"
 
 
 def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir)
-    except Exception:  # no workbook committed yet
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-
-
-def load_workbooks(
-    spark: SparkSession,
-    sheet: DataFrame,
-    track_keys: DataFrame,
-    state_dir: str,
-    manifest_dir: str,
-    workbooks_per_commit: int = 50,
-) -> EnrolmentState:
-    """Apply every workbook of ``sheet`` not yet in the manifest; return the final state.
-
-    Only the list of workbooks (one name per delivered file) reaches the driver.
-    """
+    """The committed workbooks; none before the first commit."""
+    found = read_existing(spark, manifest_dir, MANIFEST_SCHEMA)
+    return spark.createDataFrame([], MANIFEST_SCHEMA) if found is None else found
+
+
+def load_workbooks(spark: SparkSession, sheet: DataFrame, track_keys: DataFrame, state_dir: str, manifest_dir: str) -> EnrolmentState:
+    """Apply every workbook of ``sheet`` not yet in the manifest, in one pass; return the final
+    state. Call it once per delivery: what a call is given is one commit."""
     manifest = read_manifest(spark, manifest_dir)
     done = manifest.agg(F.max("version").alias("v")).first()["v"]
-    committed = manifest.select("src_file")
-    pending = (
-        sheet.groupBy("src_file")
-        .agg(F.min("received_at").alias("received_at"))
-        .join(committed, "src_file", "left_anti")
-        .orderBy("received_at", "src_file")
-        .collect()
-    )
-    version = -1 if done is None else done
+    pending = cut_lineage(sheet.select("src_file").distinct().join(manifest.select("src_file"), "src_file", "left_anti"), "pending")
     state = empty_state(spark) if done is None else EnrolmentState.read(spark, f"{state_dir}/v{done:06d}")
-    tracks = cut_lineage(track_keys, "track-keys")
-    names = [r["src_file"] for r in pending]
-    for start in range(0, len(names), workbooks_per_commit):
-        group = names[start : start + workbooks_per_commit]
-        version += 1
-        rows = sheet.where(F.col("src_file").isin(group))
-        state = apply_arrivals(state, rows, tracks, writer_to(f"{state_dir}/v{version:06d}"))
-        spark.createDataFrame([(n, version) for n in group], MANIFEST_SCHEMA).write.mode("append").parquet(manifest_dir)
+    if pending.isEmpty():
+        return state
+    version = 0 if done is None else done + 1
+    rows = sheet.join(pending, "src_file", "left_semi")
+    state = apply_arrivals(state, rows, cut_lineage(track_keys, "track-keys"), writer_to(f"{state_dir}/v{version:06d}"))
+    pending.select("src_file", F.lit(version).alias("version")).write.mode("append").parquet(manifest_dir)
     return state

@@ -11,18 +11,6 @@ from matricula.plans.loading import load_students
 from tests.conftest import data_dir
 
 
-def test_heavy_hitters_bounds(spark):
-    from matricula.operators.sketches import heavy_hitters
-
-    keys = ["hot"] * 300 + ["warm"] * 30 + [f"k{i}" for i in range(700)] + [None] * 20
-    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(4)
-    got = {r.key: r.n_rows for r in heavy_hitters(df, "key", 0.01, counters=50).collect()}
-    n = len(keys)
-    assert "hot" in got and "warm" in got
-    assert all(k in ("hot", "warm") for k in got)
-    assert abs(got["hot"] - 300) <= n / 51 and abs(got["warm"] - 30) <= n / 51
-
-
 def test_approx_top_tracks_against_exact(spark, sf_small):
     folder = data_dir("sf0.01")
     con = duckdb.connect()
@@ -36,7 +24,7 @@ def test_approx_top_tracks_against_exact(spark, sf_small):
         if k is not None and c >= 0.01 * n:
             assert k in got
     for k, est in got.items():
-        assert exact[k] >= 0.005 * n
+        assert exact[k] >= 0.01 * n
         assert abs(est - exact[k]) <= 0.001 * n
 
 
