@@ -183,11 +183,14 @@ def load_hierarchy(
     hierarchy_sheet: DataFrame,
     current: dict[str, DataFrame],
     materialize=None,
+    unreadable: frozenset[str] = frozenset(),
 ) -> HierarchyLoad:
     """Run both all-or-nothing groups over the tables in ``current``.
 
     Foreign keys see stored plus newly accepted parents. A group with any reject writes
     nothing; if institutions fail, the stage stops and the other tables read nothing.
+    ``unreadable`` names kinds of workbook (``institutions``, ``metadonnees``) of which one lacks
+    columns; that cancels the kind's group like a reject.
     ``materialize(name, df)`` persists a table and returns it re-read, so children are
     checked against the written parent rather than its whole lineage.
     """
@@ -201,7 +204,7 @@ def load_hierarchy(
     inst = load_institutions(institution_sheet, stored=current["institutions"])
     inst.rows = materialize("_rows_institutions", inst.rows)
     loads["institutions"] = inst
-    if not inst.rejects().isEmpty():
+    if "institutions" in unreadable or not inst.rejects().isEmpty():
         written["institutions"] = False
         for name in HIERARCHY_GROUP_2:
             loads[name] = empty_load(spark, name)
@@ -230,7 +233,7 @@ def load_hierarchy(
     rejects = None
     for load in group.values():
         rejects = load.rejects() if rejects is None else rejects.unionByName(load.rejects())
-    ok = rejects.isEmpty()
+    ok = "metadonnees" not in unreadable and rejects.isEmpty()
     for name, load in group.items():
         written[name] = ok
         if ok:

@@ -25,11 +25,13 @@ REJECT_SCHEMA = "entity string, key string, error_class string, columns array<st
 
 @dataclass
 class Sheets:
-    """The three staged sheets of one delivery."""
+    """The three staged sheets of one delivery, and the kinds of workbook of which one can't be
+    read for want of columns."""
 
     institutions: DataFrame
     hierarchy: DataFrame
     enrolments: DataFrame
+    unreadable: frozenset[str] = frozenset()
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Sheets":
@@ -130,7 +132,7 @@ def run_load(
 
         materialize = Checkpointer(spark)
     current = dict(current or empty_tables())
-    hier = load_hierarchy(spark, sheets.institutions, sheets.hierarchy, current, materialize)
+    hier = load_hierarchy(spark, sheets.institutions, sheets.hierarchy, current, materialize, sheets.unreadable)
     loads = dict(hier.loads)
     written = dict(hier.written)
     tables = dict(hier.tables)
@@ -138,6 +140,17 @@ def run_load(
     # The staged sheet is a projection of the Parquet scan: each consumer re-reads only
     # the columns it needs, which is cheaper than writing a staged copy of the sheet.
     staged = stage_enrolments(sheets.enrolments)
+    stage = load_enrolment_tables(staged, current, track_keys(spark, tables["parcours"]), materialize)
+    loads.update(stage.loads)
+    written.update(stage.written)
+    tables.update(stage.tables)
+    return LoadResult(loads, written, tables)
+
+
+def load_enrolment_tables(staged: DataFrame, current: dict[str, DataFrame | None], tracks: DataFrame, materialize) -> LoadResult:
+    """Years, students and enrolments of a staged sheet over the tables in ``current``;
+    ``tracks`` (key) are the known ones."""
+    tables = {}
     years = year_load(staged)
     years.rows = materialize("_rows_annees_universitaires", years.rows)
     tables["annees_universitaires"] = materialize(
@@ -150,7 +163,7 @@ def run_load(
         staged,
         keys_of(tables["etudiants"], key="code_etudiant"),
         keys_of(tables["annees_universitaires"], key="annee"),
-        track_keys(spark, tables["parcours"]),
+        tracks,
         stored=current["inscriptions"],
         materialize=materialize,
     )
@@ -158,9 +171,8 @@ def run_load(
     tables["inscriptions"] = materialize(
         "inscriptions", upsert(current["inscriptions"], enrol.accepted(), INSCRIPTIONS)
     )
-    loads.update({"annees_universitaires": years, "etudiants": students, "inscriptions": enrol})
-    written.update({"annees_universitaires": True, "etudiants": True, "inscriptions": True})
-    return LoadResult(loads, written, tables)
+    loads = {"annees_universitaires": years, "etudiants": students, "inscriptions": enrol}
+    return LoadResult(loads, dict.fromkeys(loads, True), tables)
 
 
 def track_keys(spark: SparkSession, parcours: DataFrame | None) -> DataFrame:

@@ -33,14 +33,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_sheet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A staged sheet with a per-row tiebreak ``_row_id`` taken from the file metadata."""
-    df = spark.read.parquet(table_path(folder, name))
-    return df.withColumn(
-        "_row_id",
-        F.struct(
-            F.xxhash64(F.col("_metadata.file_path")).alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    return with_file_row_id(spark.read.parquet(table_path(folder, name)))
+
+
+def with_file_row_id(df: DataFrame) -> DataFrame:
+    """Add ``_row_id`` to a DataFrame read from Parquet: its file's hash and its place there."""
+    row_id = F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row"))
+    return df.withColumn("_row_id", row_id)
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
