@@ -10,8 +10,9 @@ import pytest
 
 from matricula.plans import repair, students
 from matricula.plans.delivery import workbook_faults
-from matricula.plans.loading import load_years
+from matricula.sources.tables import read_sheet
 from matricula.spec import ENROLMENT_REQUIRED, INSTITUTION_CELLS
+from matricula.streaming.state import apply_arrivals, empty_state
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -119,17 +120,21 @@ def test_track_suggestions(spark, name):
         assert (distance, candidates) == ((least, sorted(k for k in known if apart[k] == least)) if least <= 2 else (None, []))
 
 
-def test_retracted_workbook_leaves_the_rest_as_if_it_never_came(spark, tmp_path):
+def test_retracted_workbook_leaves_the_rest_as_if_it_never_came(spark):
     folder = data_dir("sf0.001")
-    sheet = spark.read.parquet(f"{folder}/enrolment_sheet.parquet")
+    sheet = read_sheet(spark, folder, "enrolment_sheet")
+    tracks = spark.read.parquet(f"{folder}/track_store.parquet").selectExpr("id_parcours AS key")
     gone = repair.most_overlapping_workbook(sheet)
-    changes = {r.code_inscription: r for r in repair.retract_workbook(spark, folder).collect()}
-    assert changes and {r.change for r in changes.values()} <= {"removed", "added", "changed"}
-    assert all(r.code_etudiant is None for r in changes.values() if r.change == "removed")
-    sheet.where(sheet.src_file != gone).write.parquet(f"{tmp_path}/enrolment_sheet.parquet")
-    spark.read.parquet(f"{folder}/track_store.parquet").write.parquet(f"{tmp_path}/track_store.parquet")
-    assert load_years(spark, str(tmp_path)).count() <= load_years(spark, folder).count()
-    assert repair.retract_workbook(spark, str(tmp_path), "no such workbook").isEmpty()
+
+    def loaded(rows) -> dict:
+        """The enrolments by the incremental load, which shares no keep-last or holder step."""
+        return {r.code_inscription: tuple(r)[1:] for r in apply_arrivals(empty_state(spark), rows, tracks).inscriptions().collect()}
+
+    before, after = loaded(sheet), loaded(sheet.where(sheet.src_file != gone))
+    expected = {
+        (c, "removed" if c not in after else "added" if c not in before else "changed", *after.get(c, (None,) * 5))
+        for c in before.keys() | after.keys() if before.get(c) != after.get(c)}
+    assert expected and {tuple(r) for r in repair.retract_workbook(spark, folder).collect()} == expected
 
 
 def test_workbooks_with_missing_or_colliding_columns_are_reported(spark):
