@@ -29,27 +29,23 @@ def running_totals(df: DataFrame, order_cols: list[str], **sums: Column | str) -
     return out.select(*df.columns, *[(F.col(f"{v}s") + F.col(f"{v}o")).alias(n) for n, v in zip(sums, inner, strict=True)])
 
 
-def global_rank(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1 + the number of rows sorting strictly before (rows must be distinct
-    in ``order_cols``).
-
-    The rows are range-partitioned by the order (adaptive execution merges small
-    neighbouring ranges unless ``partitions`` fixes the count), numbered inside each
-    partition, and
-    shifted by the row counts of the partitions before it. Only the per-partition counts
-    (one row per partition) are ranked globally; they are broadcast back, a size bounded
-    by the partition count. The partitioned rows are written once, so both uses see the
-    same split; reading them back keeps one file per range partition, in order.
+def dense_ranks(df: DataFrame, **orders: list[str]) -> DataFrame:
+    """Add, for each ``name=columns``, 1 + the number of distinct values of these columns that
+    sort before the row's.
+
+    Each list must begin the longest one. The rows are range-partitioned by that and ranked in
+    each partition; a partition's ranks are shifted by the number of distinct values in those
+    before it, less one wherever a value goes on from one partition to the next. Only these
+    numbers, one row per partition, are gathered in one task and broadcast.
     """
-    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
-    parted = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()), "ranked")
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_pid", "_local", "_offset")
+    ranged = df.repartitionByRange(*max(orders.values(), key=len)).withColumn("_pid", F.spark_partition_id())
+    local = {f"_rank_{name}": F.dense_rank().over(Window.partitionBy("_pid").orderBy(*cols)) for name, cols in orders.items()}
+    ranked = cut_lineage(ranged.withColumns(local), "ranked")
+    ends = [f(c).alias(f"_{at}_{name}") for name, cols in orders.items() for at, f, c in (("n", F.max, f"_rank_{name}"), ("first", F.min, F.struct(*cols)), ("last", F.max, F.struct(*cols)))]
+    parts, by_part = ranked.groupBy("_pid").agg(*ends), Window.orderBy("_pid")
+    for name in orders:
+        goes_on = F.coalesce((F.col(f"_first_{name}") == F.lag(f"_last_{name}").over(by_part)).cast("int"), F.lit(0))
+        parts = parts.withColumn(f"_step_{name}", F.coalesce(F.lag(f"_n_{name}").over(by_part), F.lit(0)) - goes_on)
+    shifts = parts.select("_pid", *[F.sum(f"_step_{name}").over(by_part).alias(f"_shift_{name}") for name in orders])
+    out = ranked.join(F.broadcast(shifts), "_pid")
+    return out.select(*df.columns, *[(F.col(f"_rank_{n}") + F.col(f"_shift_{n}")).cast("bigint").alias(n) for n in orders])

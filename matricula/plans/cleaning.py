@@ -20,7 +20,7 @@ from matricula.functions.headers import (
 from matricula.functions.numbers import nullable_int, nullable_int_error
 from matricula.functions.text import clean_text, is_missing_token, normalize_key, normalize_nulls
 from matricula.operators.dedup import keep_first, keep_last
-from matricula.operators.ordering import global_rank
+from matricula.operators.ordering import dense_ranks
 from matricula.plans import duck as _d
 from matricula.plans.enrolment import stage_enrolments, staged_keys
 from matricula.plans.hierarchy import stage_metadata
@@ -154,17 +154,12 @@ def source_position(spark: SparkSession, folder: str) -> DataFrame:
     """A global position for every enrolment row: workbook arrival order, then row.
 
     Positions rank the distinct (received_at, src_file, src_row) triples, workbook
-    numbers the distinct (received_at, src_file) pairs; both are joined back, so exact
-    copies share a position and the result does not depend on how the table is split.
+    numbers the distinct (received_at, src_file) pairs, so exact copies share a position and
+    the result does not depend on how the table is split.
     """
     sheet = read_table(spark, folder, "enrolment_sheet").select("src_file", "src_row", "received_at")
-    triples = global_rank(sheet.distinct(), ["received_at", "src_file", "src_row"], "position")
-    pairs = global_rank(sheet.select("received_at", "src_file").distinct(), ["received_at", "src_file"], "workbook_seq")
-    return (
-        sheet.join(triples, ["src_file", "src_row", "received_at"])
-        .join(pairs, ["received_at", "src_file"])
-        .select("src_file", "src_row", "received_at", "workbook_seq", "position")
-    )
+    workbook = ["received_at", "src_file"]
+    return dense_ranks(sheet, workbook_seq=workbook, position=[*workbook, "src_row"])
 
 
 def distinct_values_job(spark: SparkSession, folder: str) -> DataFrame:

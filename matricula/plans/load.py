@@ -189,7 +189,8 @@ def write_load(
     current_paths: dict[str, str | None] | None = None,
 ) -> LoadResult:
     """Run the full load, writing each table to ``<out_dir>/<table>`` as it becomes final,
-    then the reject table (``_rejects``, replaced on each run) and the report (``_report``).
+    then the reject table (``_rejects``) and the report (``_report``). ``out_dir`` must be new: a
+    folder that holds a run is never written over.
 
     Tables of a cancelled group are not written; ``_manifest`` lists, per table, where its
     current version lives: the new folder, or for an unwritten table the previous version
@@ -199,8 +200,8 @@ def write_load(
 
     writer = TableWriter(spark, out_dir)
     result = run_load(spark, sheets, current, materialize=writer)
-    result.rejects(spark).write.mode("overwrite").parquet(writer.path("_rejects"))
-    result.report(spark).write.mode("overwrite").parquet(writer.path("_report"))
+    result.rejects(spark).write.parquet(writer.path("_rejects"))
+    result.report(spark).write.parquet(writer.path("_report"))
     previous = current_paths or {}
     manifest = spark.createDataFrame(
         [
@@ -209,7 +210,7 @@ def write_load(
         ],
         "table_name string, path string, written boolean",
     )
-    manifest.write.mode("overwrite").parquet(writer.path("_manifest"))
+    manifest.write.parquet(writer.path("_manifest"))
     return result
 
 

@@ -185,8 +185,8 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     out = new_run_dir(spark, "quarantine")
     load = empty_load(spark, folder).loads["inscriptions"]
-    load.accepted().write.mode("overwrite").parquet(f"{out}/inscriptions")
-    load.rejects().write.mode("overwrite").parquet(f"{out}/_rejects")
+    load.accepted().write.parquet(f"{out}/inscriptions")
+    load.rejects().write.parquet(f"{out}/_rejects")
     return tagged
 
 
@@ -235,13 +235,13 @@ def load_enrolment_stage(spark: SparkSession, folder: str) -> DataFrame:
     result = empty_load(spark, folder)
     out = new_run_dir(spark, "enrolment-stage")
     for name in ENROLMENT_STAGE:
-        result.tables[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        result.tables[name].write.parquet(f"{out}/{name}")
     rejects = None
     for name in ENROLMENT_STAGE:
         r = result.loads[name].rejects()
         rejects = r if rejects is None else rejects.unionByName(r)
-    rejects.write.mode("overwrite").parquet(f"{out}/_rejects")
-    error_summary(spark, folder).write.mode("overwrite").parquet(f"{out}/_error_summary")
+    rejects.write.parquet(f"{out}/_rejects")
+    error_summary(spark, folder).write.parquet(f"{out}/_error_summary")
     return spark.read.parquet(f"{out}/inscriptions")
 
 

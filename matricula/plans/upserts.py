@@ -17,7 +17,7 @@ from matricula.spec import ANNEES, ETUDIANTS, INSCRIPTIONS, PARCOURS
 def _write_version(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` in a fresh run folder; return it re-read."""
     path = f"{new_run_dir(spark, 'upsert-' + name)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -47,8 +47,8 @@ def upsert_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     last valid row per code wins, nothing is deleted); rejects are written beside it."""
     result = stored_load(spark, folder)
     out = new_run_dir(spark, "upsert-inscriptions")
-    result.loads["inscriptions"].rejects().write.mode("overwrite").parquet(f"{out}/_rejects")
-    result.tables["inscriptions"].write.mode("overwrite").parquet(f"{out}/inscriptions")
+    result.loads["inscriptions"].rejects().write.parquet(f"{out}/_rejects")
+    result.tables["inscriptions"].write.parquet(f"{out}/inscriptions")
     return spark.read.parquet(f"{out}/inscriptions")
 
 
