@@ -1,8 +1,10 @@
-"""License notices found by an exact set-similarity join of text lines with templates."""
+"""License notices found by an exact set-similarity join of stretches of text with templates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula.sinks.store import cut_lineage
@@ -56,38 +58,61 @@ def tokenized(docs: DataFrame, phrases, vocabulary: list[str]) -> DataFrame:
         F.array_distinct(F.filter("tokens", lambda w: w.isin(vocabulary))).alias("held"))
 
 
+def _shared(held: Column, tokens: Column) -> Column:
+    """How many of the distinct ``tokens`` are held."""
+    return F.size(F.array_intersect(held, tokens))
+
+
 def notices(docs: DataFrame, templates: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
-    """(doc_id, copy, line, label, containment) for each line of ``docs`` (doc_id, copy, text)
-    that holds at least ``threshold`` of the distinct words of a template (template, label,
+    """(doc_id, copy, label, containment) for each window of ``docs`` (doc_id, copy, text) that
+    holds at least ``threshold`` of the distinct words of a template (template, label, length,
     tokens).
 
-    Template words are put in order of how many documents hold them (``counts``: token, n),
-    rarest first. A line that reaches the threshold must hold one of the first few (prefix
-    filter), and enough words at all (length filter). The place of such a word bounds what can
-    still be shared (positional filter). Lines that pass are compared in full. A notice whose
-    words all belong to a longer one found in the same line gives way to it. Only tables of one
-    row per template word are broadcast.
+    A window is ``length`` / ``threshold`` consecutive words, rounded up, wherever lines break: a
+    notice may be wrapped, and may have as many words added as it may lack, but words scattered
+    over a text don't add up to one. A notice whose words all belong to a longer one gives way
+    where a window of the longer one covers it.
+
+    Texts are cut into overlapping blocks that hold each window with its surroundings. Template
+    words are put in order of how many documents hold them (``counts``: token, n), rarest first. A
+    block with a notice must hold one of the first few (prefix filter); it meets the template at
+    the first that it holds (positional filter), and only with enough of its words (length
+    filter). Windows of the blocks that pass are compared in full. Only a table of one row per
+    such first word is broadcast.
     """
-    tokens = templates.select("template", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
-    tokens = tokens.join(counts, "token", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    order = Window.partitionBy("template").orderBy("n", "token")
-    ranked = tokens.withColumns({"place": F.row_number().over(order), "need": F.ceil(F.col("length") * threshold - 1e-9).cast("int")})
-    prefix = cut_lineage(ranked.where(F.col("place") <= F.col("length") - F.col("need") + 1).drop("n"), "template-prefixes")
-    rare = sorted({r[0] for r in prefix.select("token").collect()})
-    sets = {r.template: set(r.tokens) for r in templates.collect()}
-    vocabulary = sorted(set().union(*sets.values()))
+    tokens = templates.select("template", "label", "length", F.explode("tokens").alias("token")).join(counts, "token", "left")
+    rarest_first = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token")))["token"]
+    listed = []
+    for r in tokens.groupBy("template", "label", "length").agg(rarest_first.alias("tokens")).collect():
+        listed.append((r.label, r.tokens, math.ceil(len(r.tokens) * threshold - 1e-9), math.ceil(r.length / threshold - 1e-9)))
+    prefix = []
+    for label, own, need, width in listed:
+        longer = [other[1:] for other in listed if {*own} < {*other[1]}]
+        prefix += [(own[i], own[:i], label, own, need, width, longer) for i in range(len(own) - need + 1)]
+    rare = sorted({row[0] for row in prefix})
+    reach = max((row[5] for row in prefix), default=1)
+    kind = "tokens: array<string>, need: int, width: int"
+    prefix = docs.sparkSession.createDataFrame(prefix, f"token: string, rarer: array<string>, label: string, {kind}, longer: array<struct<{kind}>>")
+
+    # The windows that start in the middle third of a block are its own; the first has blanks before it.
     candidates = docs.where(F.exists(words(F.col("text")), lambda w: w.isin(rare)))
-    held = F.transform(F.split("text", r"\n"), lambda line: F.array_distinct(F.filter(words(line), lambda w: w.isin(vocabulary))))
-    lines = candidates.select("doc_id", "copy", F.posexplode(held).alias("line", "held"))
-    met = lines.select("*", F.explode("held").alias("token")).join(F.broadcast(prefix), "token")
-    met = met.where((F.size("held") >= F.col("need")) & (F.col("length") - F.col("place") + 1 >= F.col("need")))
-    pairs = met.groupBy("doc_id", "copy", "line", "template").agg(F.first("held").alias("held"))
-    shared = F.size(F.array_intersect("held", "tokens")) / F.size("tokens")
-    found = pairs.join(F.broadcast(templates), "template").withColumn("containment", shared).where(F.col("containment") >= threshold - 1e-9)
-    by_line = found.groupBy("doc_id", "copy", "line").agg(F.collect_list(F.struct("template", "label", "containment")).alias("all"))
-    longer = F.create_map(*[F.lit(x) for i, own in sets.items() for x in (i, [j for j, other in sets.items() if own < other] or [-1])])
-    own = F.filter("all", lambda x: ~F.arrays_overlap(longer[x["template"]], F.col("all.template")))
-    return by_line.select("doc_id", "copy", "line", F.inline(own)).drop("template")
+    padded = candidates.select("doc_id", "copy", F.concat(F.array_repeat(F.lit(""), reach), words(F.col("text"))).alias("words"))
+    cut = F.transform(F.sequence(F.lit(1), F.size("words") - reach, F.lit(reach)), lambda i: F.slice("words", i, F.lit(3 * reach)))
+    blocks = padded.select("doc_id", "copy", F.explode(cut).alias("words"))
+    met = blocks.select("*", F.explode(F.array_distinct(F.filter("words", lambda w: w.isin(rare)))).alias("token")).join(F.broadcast(prefix), "token")
+    met = met.where(~F.arrays_overlap("words", "rarer") & (_shared(F.col("words"), F.col("tokens")) >= F.col("need")))
+
+    def own_words(first: Column, last: Column) -> Column:
+        return F.filter(F.sequence(first, F.least(last, F.size("words"))), lambda i: F.array_contains("tokens", F.element_at("words", i)))
+
+    def covered(other: Column) -> Column:
+        first = F.least(F.col("last") - other["width"] + 1, F.col("first"))
+        return F.exists(F.sequence(first, F.col("first")), lambda i: _shared(F.slice("words", i, other["width"]), other["tokens"]) >= other["need"])
+
+    windows = met.select("*", F.explode(own_words(F.lit(reach + 1), F.lit(2 * reach))).alias("first"))
+    windows = windows.withColumn("shared", _shared(F.slice("words", F.col("first"), F.col("width")), F.col("tokens"))).where("shared >= need")
+    windows = windows.withColumn("last", F.array_max(own_words(F.col("first"), F.col("first") + F.col("width") - 1)))
+    return windows.where(~F.exists("longer", covered)).select("doc_id", "copy", "label", (F.col("shared") / F.size("tokens")).alias("containment"))
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases=PHRASES, templates=TEMPLATES, threshold: float = 0.9) -> DataFrame:
@@ -101,7 +126,8 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases=PH
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
     listed = spark.createDataFrame([(i, label, t) for i, (label, t) in enumerate(templates)], "template int, label string, text string")
-    listed = listed.select("template", "label", F.array_distinct(F.filter(words(F.col("text")), lambda w: w != "")).alias("tokens"))
+    own = F.filter(words(F.col("text")), lambda w: w != "")
+    listed = listed.select("template", "label", F.size(own).alias("length"), F.array_distinct(own).alias("tokens"))
     vocabulary = [r[0] for r in listed.select(F.explode("tokens")).distinct().collect()]
     base = cut_lineage(tokenized(rows, phrases, vocabulary), "tokenized")
     counts = base.select(F.explode("held").alias("token")).groupBy("token").agg(F.count("*").alias("n"))

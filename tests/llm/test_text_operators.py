@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -21,24 +23,36 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def notices_in(w):
+    """(label, containment) of each notice in the words ``w``, by trying every window."""
+    templates = [(label, {*words(t)}, math.ceil(len(words(t)) / 0.9)) for label, t in license_scan.TEMPLATES]
+
+    def held(t, width, i):
+        n = len(t & {*w[i : i + width]})
+        return n / len(t) if n >= 0.9 * len(t) else 0
+
+    for label, t, width in templates:
+        for i in range(len(w)):
+            if w[i] in t and (share := held(t, width, i)):
+                last = max(j for j in range(i, min(i + width, len(w))) if w[j] in t)
+                if not any(t < u and any(held(u, n, j) for j in range(max(0, last - n + 1), i + 1)) for _, u, n in templates):
+                    yield label, share
+
+
 def test_license_scan_matches_brute_force(spark, odd_docs):
     rng = random.Random(6)
     notices = [t for _, t in license_scan.TEMPLATES]
     texts = ["the mit license, the mit license", "MIT\nLicense", "(general public license)", "mit licenses", *notices]
     for _ in range(60):
         lines = [" ".join(w for w in rng.choice(notices).split() if rng.random() > 0.08) if rng.random() < 0.5 else "of the software in a work" for _ in range(4)]
-        texts.append("\n".join(lines))
+        texts.append(rng.choice(["\n", " ", " and so on\n"]).join(lines))
     docs = spark.createDataFrame([(i + 100, t) for i, t in enumerate(texts)], "doc_id long, text string")
     docs = docs.unionByName(odd_docs, allowMissingColumns=True)
     found = {r.doc_id: r for r in license_scan.scan(docs).collect()}
-    templates = [(label, {*words(t)}) for label, t in license_scan.TEMPLATES]
     for r in docs.collect():
-        w, labels, best = words(r.text), set(), 0.0
-        for line in (r.text or "").split("\n"):
-            met = [(k, t, len(t & {*words(line)}) / len(t)) for k, t in templates if len(t & {*words(line)}) >= 0.9 * len(t)]
-            met = [(k, s) for k, t, s in met if not any(t < u for _, u, _ in met)]
-            labels |= {k for k, _ in met}
-            best = max([best, *(s for _, s in met)])
+        w = words(r.text)
+        met = [*notices_in(w)]
+        labels, best = {k for k, _ in met}, max((share for _, share in met), default=0.0)
         at = {(i, k) for p, k in license_scan.PHRASES for i in range(len(w)) if w[i : i + len(p.split())] == p.split()}
         base, x = {k for _, k in at}, found[r.doc_id]
         places = [i for i, _ in at]
@@ -48,6 +62,18 @@ def test_license_scan_matches_brute_force(spark, odd_docs):
     assert license_scan.scan(docs.where("false")).count() == 0
 
 
+def test_license_notices_are_found_wrapped_but_not_scattered(spark):
+    filler = "lorem ipsum dolor sit amet " * 30
+    rows = []
+    for i, (label, t) in enumerate(license_scan.TEMPLATES):
+        wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(t, 30))
+        rows += [(3 * i, label, f"{filler}\n{wrapped}\n{filler}"), (3 * i + 1, label, filler + t + " " + filler), (3 * i + 2, "", " ipsum dolor ".join(t.split()))]
+    rows += [(100, "cc-by,cc-by-sa", "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0."), (101, "cc-by", "Licensed under a\nCC BY 4.0 license")]
+    found = {r.doc_id: r for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, label string, text string"), phrases=(("no such phrase", "none"),)).collect()}
+    for i, label, text in rows:
+        assert (found[i].labels, found[i].score) == (label, 1.0 if label else 0.0), text
+
+
 def test_digests_and_neighbours(odd_docs, no_docs, spark):
     docs = odd_docs.dropDuplicates(["doc_id"]).repartition(3)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
