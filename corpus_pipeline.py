@@ -3,7 +3,7 @@
 ``STAGES`` lists them as (name, function). Each function takes (spark, docs, sf_dir), where docs
 is what the stage before has kept, and returns a DataFrame; ``run`` applies them in turn to the
 documents of a folder and writes each result before the next stage reads it. All but the last
-return the columns of documents. Document ids are unique up to the mix, which repeats documents.
+return the columns of documents. Document ids may repeat or be null.
 """
 
 from __future__ import annotations
@@ -30,9 +30,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: one with the smallest id, or without an id if none
+    has one. Rows are told apart by a written key of their own."""
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    found = simhash.near_duplicates(rows, "_row", shingle=3, distance=3).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row"))["_row"]
+    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    copies = found.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

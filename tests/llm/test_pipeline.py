@@ -28,3 +28,13 @@ def test_stages_filter_mix_and_pack(spark, tmp_path):
     assert {*kept["near_duplicates"]} == {i for i in kept["quality"] if i < 200}
     assert len(kept["mix"]) > 1.4 * len(kept["near_duplicates"]) and {*kept["mix"]} <= {*kept["near_duplicates"]}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Made-up documents whose ids repeat or are missing."""
+    rng = random.Random(11)
+    a, b, c, d = (made_up(rng, lang, 120) for lang in list(SYLLABLES)[:2] * 2)
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
