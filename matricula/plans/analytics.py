@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.functions.text import clean_text, normalize_key
@@ -176,10 +176,11 @@ def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_tracks(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Tracks holding at least ``share`` of all enrolment rows, with their counts. Rows are
-    counted before the shuffle, so one pass is as cheap as a sketch, and exact."""
-    counts = read_table(spark, folder, "enrolment_sheet").groupBy(normalize_key("id_parcours_caractere").alias("id_parcours")).agg(F.count("*").alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where((F.col("n_rows") >= share * F.col("_total")) & F.col("id_parcours").isNotNull()).drop("_total")
+    counted before the shuffle, per track and in total, so this is as cheap as a sketch, and exact."""
+    sheet = read_table(spark, folder, "enrolment_sheet")
+    counts = sheet.groupBy(normalize_key("id_parcours_caractere").alias("id_parcours")).agg(F.count("*").alias("n_rows"))
+    total = F.broadcast(sheet.agg(F.count("*").alias("_total")))
+    return counts.crossJoin(total).where((F.col("n_rows") >= share * F.col("_total")) & F.col("id_parcours").isNotNull()).drop("_total")
 
 
 # DuckDB SQL stating the expected results of the jobs above.

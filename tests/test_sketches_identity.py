@@ -28,6 +28,11 @@ def test_approx_top_tracks_against_exact(spark, sf_small):
         assert abs(est - exact[k]) <= 0.001 * n
 
 
+def test_top_tracks_do_not_gather_all_counts_in_one_task(spark, sf_small, capsys):
+    analytics.approx_top_tracks(spark, sf_small).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_approx_distinct_students_within_two_percent(spark):
     folder = data_dir("sf0.01")
     from matricula.plans.duck import key
