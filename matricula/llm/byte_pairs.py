@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,50 +34,51 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merged(symbols: list[int], ranks: dict[tuple[int, int], int], made: list[int]) -> list[int]:
     """``symbols`` after all merges: time and again the leftmost pair of the lowest rank.
 
-    ``merges`` maps a pair to its rank and to the symbol that takes its place.
+    ``ranks`` has the rank of each pair that can merge, ``made`` the symbol that each rank leads to.
     """
     n = len(symbols)
     if n < 2:
         return symbols
     out, after, before = list(symbols), list(range(1, n + 1)), list(range(-1, n - 1))
     width = 1 << (n - 1).bit_length()
-
-    def leaf(i: int) -> int:
-        """The rank of the pair that begins at i, then i itself, as one number."""
-        pair = merges.get((out[i], out[after[i]])) if after[i] < n else None
-        return pair[0] * width + i if pair else _NONE
-
-    tree = [_NONE] * width + [leaf(i) for i in range(n)] + [_NONE] * (width - n)
-    for at in range(width - 1, 0, -1):
-        tree[at] = min(tree[2 * at], tree[2 * at + 1])
-
-    def put(i: int, value: int) -> None:
-        at = width + i
-        tree[at] = value
-        while at > 1:
-            at //= 2
-            least = min(tree[2 * at], tree[2 * at + 1])
-            if tree[at] == least:
-                return
-            tree[at] = least
-
+    # A leaf is the rank of the pair that begins there, then its place, as one number.
+    level = [_NONE if (r := ranks.get(pair)) is None else r * width + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
+    level += [_NONE] * (width - n + 1)
+    levels = [level]
+    while len(level) > 1:
+        level = list(map(min, level[::2], level[1::2]))
+        levels.append(level)
+    tree = [_NONE, *chain.from_iterable(reversed(levels))]
     while tree[1] != _NONE:
-        i = tree[1] % width
-        gone = after[i]
-        out[i], out[gone] = merges[out[i], out[gone]][1], -1
-        after[i] = after[gone]
-        if after[i] < n:
-            before[after[i]] = i
-        put(gone, _NONE)
-        put(i, leaf(i))
-        if before[i] >= 0:
-            put(before[i], leaf(before[i]))
+        rank, i = divmod(tree[1], width)
+        gone, earlier = after[i], before[i]
+        later = after[i] = after[gone]
+        out[i], out[gone] = made[rank], -1
+        changed = [(gone, None), (i, ranks.get((out[i], out[later])) if later < n else None)]
+        if later < n:
+            before[later] = i
+        if earlier >= 0:
+            changed.append((earlier, ranks.get((out[earlier], out[i]))))
+        for place, r in changed:
+            least, at = _NONE if r is None else r * width + place, width + place
+            while tree[at] != least:
+                tree[at] = least
+                if at == 1:
+                    break
+                other = tree[at ^ 1]
+                least = least if least < other else other
+                at >>= 1
     return [s for s in out if s >= 0]
 
 
+def _read(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class WordEncoder:
     """The words of a text and their tokens, by a vocabulary file with word ends.
 
@@ -87,20 +88,18 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        spec = _read(path)
         model = spec["model"]
         self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         ids = self.vocabulary
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.made = [ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = [""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for token, i in [*ids.items(), *self.special.items()]:
-            self.tokens[i] = token
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.library = Tokenizer.from_file(path)
+        # The library splits words alone, so it needs no vocabulary of its own.
+        self.library = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
         # Bytes as the vocabulary writes them: printable ones as themselves, the others from 256 on.
         shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
         hidden = [b for b in range(256) if b not in shown]
@@ -113,7 +112,7 @@ class WordEncoder:
         """The ids of a word as little-endian unsigned 32-bit integers."""
         letters = [self.written[b] for b in word.encode()]
         letters[-1] += self.end
-        return np.array(merged([self.vocabulary[x] for x in letters], self.merges), "<u4").tobytes()
+        return np.array(merged([self.vocabulary[x] for x in letters], self.ranks, self.made), "<u4").tobytes()
 
     def _split(self, text: str) -> list[str]:
         return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
@@ -145,16 +144,29 @@ class WordEncoder:
                 start = end
         return b"".join(ids)
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of these ids with a space between, as the vocabulary writes them."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def written_tokens(path: str) -> dict[int, str]:
+    """Each id's token as the vocabulary file writes it."""
+    spec = _read(path)
+    return {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def _encoded(texts: pa.Array, path: str) -> pa.Array:
+    encoder = word_encoder(path)
+    return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary())
+
+
+def _decoded(ids: pa.Array, path: str) -> pa.Array:
+    token = written_tokens(path).__getitem__
+    return pa.array((" ".join(map(token, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids), pa.string())
+
+
 def encode(text: Column, path: str | None = None) -> Column:
     """The token ids of a whole text, as little-endian unsigned 32-bit integers in one binary.
 
@@ -163,34 +175,31 @@ def encode(text: Column, path: str | None = None) -> Column:
     empty text, or one of white space alone, has no ids.
     """
     path = path or default_vocabulary()
-
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(path)
-        for texts in batches:
-            yield pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary())
-
-    return ids(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(lambda texts: _encoded(texts, path), "binary")(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, path: str | None = None) -> Column:
     """The text of token ids from :func:`encode`: the vocabulary's tokens, a space between each two."""
     path = path or default_vocabulary()
+    return F.arrow_udf(lambda found: _decoded(found, path), "string")(F.coalesce(ids, F.lit(b"")))
+
+
+def encode_and_decode(text: Column, path: str | None = None) -> Column:
+    """struct(ids, decoded): the ids of a text and the text they decode to, by one Python process."""
+    path = path or default_vocabulary()
 
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(path)
-        for found in batches:
-            yield pa.array((encoder.decode(i.as_py() or b"") for i in found), pa.string())
+    @F.arrow_udf("ids binary, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, path)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, path)], ["ids", "decoded"])
 
-    return text(F.coalesce(ids, F.lit(b"")))
+    return both(F.coalesce(text, F.lit("")))
 
 
 def document_tokens(spark, sf_dir: str) -> DataFrame:
     """Every document's number of word tokens, with digests of its ids and of the text they decode to."""
     ship_package(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", encode(F.col("text")).alias("ids"))
-    docs = docs.select("doc_id", "ids", decode(F.col("ids")).alias("decoded"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", encode_and_decode(F.col("text")).alias("found"))
     return docs.select(
-        "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", F.expr("octet_length(found.ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))

@@ -30,15 +30,15 @@ def test_ids_and_texts_match_the_library(spark, odd_docs, sf_small):
 def test_merges_take_the_leftmost_lowest_rank():
     rng = random.Random(2)
     for _ in range(300):
-        merges = {}
+        ranks = {}
         for rank in range(rng.randint(0, 12)):
-            merges.setdefault((rng.randrange(4 + rank), rng.randrange(4 + rank)), (rank, 4 + rank))
+            ranks.setdefault((rng.randrange(4 + rank), rng.randrange(4 + rank)), rank)
         word = [rng.randrange(4) for _ in range(rng.randint(0, 40))]
         slow = list(word)
-        while found := [(merges[p][0], i) for i, p in enumerate(zip(slow, slow[1:])) if p in merges]:
-            i = min(found)[1]
-            slow[i : i + 2] = [merges[slow[i], slow[i + 1]][1]]
-        assert byte_pairs.merged(word, merges) == slow
+        while found := [(ranks[p], i) for i, p in enumerate(zip(slow, slow[1:])) if p in ranks]:
+            rank, i = min(found)
+            slow[i : i + 2] = [4 + rank]
+        assert byte_pairs.merged(word, ranks, [*range(4, 16)]) == slow
 
 
 def test_document_tokens_are_digests_of_the_ids(spark, sf_small):
