@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
         current, paths = read_run(spark, args.previous)
     elif args.stores:
         current = stored_tables(spark, args.stores)
-        paths = {name: table_path(args.stores, store) for name, store in STORES.items()}
+        paths = {name: [table_path(args.stores, store)] for name, store in STORES.items()}
     else:
         current = empty_tables()
     if args.workbooks:

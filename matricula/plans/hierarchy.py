@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from matricula.functions.numbers import nullable_int, nullable_int_error
 from matricula.functions.text import clean_text, normalize_key, normalize_nulls
 from matricula.plans.entities import EntityLoad, empty_counts, keep_first_load
+from matricula.sinks.store import Checkpointer
 from matricula.sources.tables import sheet_order, with_row_id
 from matricula.spec import (
     COMPOSANTES,
@@ -189,14 +190,12 @@ def load_hierarchy(
 
     Foreign keys see stored plus newly accepted parents. A group with any reject writes
     nothing; if institutions fail, the stage stops and the other tables read nothing.
-    ``unreadable`` names kinds of workbook (``institutions``, ``metadonnees``) of which one lacks
-    columns; that cancels the kind's group like a reject.
-    ``materialize(name, df)`` persists a table and returns it re-read, so children are
-    checked against the written parent rather than its whole lineage.
+    ``unreadable`` names kinds of workbook (``institutions``, ``metadonnees``) of which one is damaged or
+    lacks columns; that cancels the kind's group like a reject.
+    ``materialize`` (see ``matricula.sinks.store``) persists results and returns them re-read, so
+    children are checked against the written parent rather than its whole lineage.
     """
-    from matricula.operators.merge import upsert
-
-    materialize = materialize or (lambda name, df: df)
+    materialize = materialize or Checkpointer(spark)
     tables = dict(current)
     loads: dict[str, EntityLoad] = {}
     written: dict[str, bool] = {}
@@ -211,7 +210,7 @@ def load_hierarchy(
             written[name] = False
         return HierarchyLoad(loads, written, tables)
 
-    tables["institutions"] = materialize("institutions", upsert(current["institutions"], inst.accepted(), INSTITUTIONS))
+    tables["institutions"] = materialize.merge(current["institutions"], inst.accepted(), INSTITUTIONS)
     written["institutions"] = True
 
     staged = materialize("_staged_hierarchy", stage_metadata(hierarchy_sheet))
@@ -237,5 +236,5 @@ def load_hierarchy(
     for name, load in group.items():
         written[name] = ok
         if ok:
-            tables[name] = materialize(name, upsert(current[name], load.accepted(), TABLES[name]))
+            tables[name] = materialize.merge(current[name], load.accepted(), TABLES[name])
     return HierarchyLoad(loads, written, tables)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.operators.merge import upsert
 from matricula.plans.enrolment import enrolment_load, stage_enrolments, student_load, year_load
 from matricula.plans.entities import EntityLoad
 from matricula.plans.hierarchy import keys_of, load_hierarchy
@@ -25,8 +24,8 @@ REJECT_SCHEMA = "entity string, key string, error_class string, columns array<st
 
 @dataclass
 class Sheets:
-    """The three staged sheets of one delivery, and the kinds of workbook of which one can't be
-    read for want of columns."""
+    """The three staged sheets of one delivery, and the kinds of workbook of which one is damaged or
+    lacks columns."""
 
     institutions: DataFrame
     hierarchy: DataFrame
@@ -153,12 +152,10 @@ def load_enrolment_tables(staged: DataFrame, current: dict[str, DataFrame | None
     tables = {}
     years = year_load(staged)
     years.rows = materialize("_rows_annees_universitaires", years.rows)
-    tables["annees_universitaires"] = materialize(
-        "annees_universitaires", upsert(current["annees_universitaires"], years.accepted(), ANNEES)
-    )
+    tables["annees_universitaires"] = materialize.merge(current["annees_universitaires"], years.accepted(), ANNEES)
     students = student_load(staged)
     students.rows = materialize("_rows_etudiants", students.rows)
-    tables["etudiants"] = materialize("etudiants", upsert(current["etudiants"], students.accepted(), ETUDIANTS))
+    tables["etudiants"] = materialize.merge(current["etudiants"], students.accepted(), ETUDIANTS)
     enrol = enrolment_load(
         staged,
         keys_of(tables["etudiants"], key="code_etudiant"),
@@ -168,9 +165,7 @@ def load_enrolment_tables(staged: DataFrame, current: dict[str, DataFrame | None
         materialize=materialize,
     )
     enrol.rows = materialize("_rows_inscriptions", enrol.rows)
-    tables["inscriptions"] = materialize(
-        "inscriptions", upsert(current["inscriptions"], enrol.accepted(), INSCRIPTIONS)
-    )
+    tables["inscriptions"] = materialize.merge(current["inscriptions"], enrol.accepted(), INSCRIPTIONS)
     loads = {"annees_universitaires": years, "etudiants": students, "inscriptions": enrol}
     return LoadResult(loads, dict.fromkeys(loads, True), tables)
 
@@ -186,41 +181,41 @@ def write_load(
     sheets: Sheets,
     out_dir: str,
     current=None,
-    current_paths: dict[str, str | None] | None = None,
+    current_paths: dict[str, list[str]] | None = None,
 ) -> LoadResult:
     """Run the full load, writing each table to ``<out_dir>/<table>`` as it becomes final,
     then the reject table (``_rejects``) and the report (``_report``). ``out_dir`` must be new: a
     folder that holds a run is never written over.
 
-    Tables of a cancelled group are not written; ``_manifest`` lists, per table, where its
-    current version lives: the new folder, or for an unwritten table the previous version
-    (``current_paths``). Previous versions are only read, never touched.
+    ``current_paths`` has the files or folders of the tables in ``current``. They are only read, never
+    touched, and a new version goes on using those that it doesn't change; keep them as long as it
+    is in use. ``_manifest`` lists the paths of every table's version after this run. Tables of a
+    cancelled group aren't written and keep theirs.
     """
     from matricula.sinks.store import TableWriter
 
-    writer = TableWriter(spark, out_dir)
+    previous = current_paths or {}
+    writer = TableWriter(spark, out_dir, previous)
     result = run_load(spark, sheets, current, materialize=writer)
     result.rejects(spark).write.parquet(writer.path("_rejects"))
     result.report(spark).write.parquet(writer.path("_report"))
-    previous = current_paths or {}
     manifest = spark.createDataFrame(
         [
-            (name, writer.paths.get(name) if result.written[name] else previous.get(name), result.written[name])
+            (name, (writer.paths if result.written[name] else previous).get(name, []), result.written[name])
             for name in LOAD_ORDER
         ],
-        "table_name string, path string, written boolean",
+        "table_name string, paths array<string>, written boolean",
     )
     manifest.write.parquet(writer.path("_manifest"))
     return result
 
 
-def read_run(spark: SparkSession, run_dir: str) -> tuple[dict[str, DataFrame | None], dict[str, str | None]]:
+def read_run(spark: SparkSession, run_dir: str) -> tuple[dict[str, DataFrame | None], dict[str, list[str]]]:
     """The tables a run left current (None for an empty table) and their paths, from its
     manifest; the input for the next run's ``write_load``."""
-    rows = spark.read.parquet(f"{run_dir.rstrip('/')}/_manifest").collect()
-    paths = {r.table_name: r.path for r in rows}
+    paths = {r.table_name: r.paths for r in spark.read.parquet(f"{run_dir.rstrip('/')}/_manifest").collect()}
     tables = {
-        name: (spark.read.parquet(paths[name]).select(*TABLES[name].column_names) if paths.get(name) else None)
+        name: spark.read.schema(TABLES[name].schema).parquet(*paths[name]) if paths.get(name) else None
         for name in LOAD_ORDER
     }
     return tables, paths

@@ -18,7 +18,7 @@ from matricula.plans.load import LoadResult, Sheets, empty_tables, run_load, sto
 from matricula.session import new_run_dir
 from matricula.plans.enrolment import stage_enrolments, student_load, year_load
 from matricula.sinks.store import Checkpointer, TableWriter
-from matricula.sources.tables import SHEETS, STORES, read_sheet, read_table
+from matricula.sources.tables import SHEETS, STORES, read_sheet, read_table, table_path
 from matricula.spec import ENROLMENT_STAGE, LOAD_ORDER, REJECT_CLASSES, TABLES
 
 ENROLMENT_STATUSES = ("skipped", "data", "fk", "superseded", "unique", "accepted")
@@ -27,9 +27,9 @@ _CACHE: dict[tuple, tuple] = {}
 
 def _cached(spark: SparkSession, kind: str, folder: str, tables: tuple[str, ...], build):
     """What ``build`` returned for these tables of the folder, as long as their files are the
-    same by path, size and time of change."""
-    seen = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
-    files = tuple(read_table(spark, folder, t).select(*seen).distinct().agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for t in tables)
+    same by path, size and time of change. The files are listed, not read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(folder, t) for t in tables])
+    files = listed.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
     key = (spark.sparkContext.applicationId, kind, folder)
     if key not in _CACHE or _CACHE[key][0] != files:
         _CACHE[key] = (files, build())
@@ -327,12 +327,6 @@ def all_or_nothing_report(runs: dict[str, tuple[DataFrame, DataFrame]]) -> DataF
     return out
 
 
-def all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
-    """The all-or-nothing outcome of the hierarchy stage over the folder's sheets."""
-    sheets = Sheets.read(spark, folder)
-    return all_or_nothing_report({"given": (sheets.institutions, sheets.hierarchy)})
-
-
 # DuckDB SQL stating the expected results of the jobs above, over the sheets registered as views.
 
 ENROLMENT_STATUS_COUNTS_SQL = with_load(

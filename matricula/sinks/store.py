@@ -1,17 +1,25 @@
 """Materializing results: checkpoints for intermediates, Parquet folders for tables.
 
-A load calls ``materialize(name, df)`` when a result is final. ``Checkpointer`` cuts
-the lineage with a reliable checkpoint in the session's checkpoint folder; ``TableWriter``
-writes the result as a Parquet folder of a new run and reads it back, so each run leaves
-a complete new version beside the previous one, which stays intact.
+A load calls ``materialize(name, df)`` when a result is final, and ``materialize.merge`` when rows go into
+a table. ``Checkpointer`` keeps results in the session's checkpoint folder. ``TableWriter`` writes
+tables to the folder of a new run. A run leaves earlier versions intact and shares with them all files
+that it doesn't change.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matricula.operators.merge import upsert
 from matricula.session import new_run_dir
+from matricula.spec import TableSpec
+
+#: Files of a table below this size are merged into larger ones once there are ``MANY`` of them.
+SMALL_BYTES, MANY = 32 << 20, 16
 
 
 class Checkpointer:
@@ -33,15 +41,26 @@ class Checkpointer:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def merge(self, stored: DataFrame | None, source: DataFrame, spec: TableSpec) -> DataFrame:
+        """The table after the upsert of ``source``. In an empty table these rows are all there is, and
+        they aren't written again."""
+        table = upsert(stored, source, spec)
+        return table if stored is None else self(spec.name, table)
+
 
 class TableWriter:
     """Write each table to ``<out_dir>/<name>`` and continue from the written copy. Names that
-    begin with ``_`` are intermediate results; they go to the work folder, not to the run's."""
+    begin with ``_`` are intermediate results; they go to the work folder, not to the run's.
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    ``earlier`` has the paths (files or folders) of each table's present version. ``paths`` then has
+    those of the versions written here.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, earlier: dict[str, list[str]] | None = None):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
-        self.paths: dict[str, str] = {}
+        self.earlier = earlier or {}
+        self.paths: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -51,9 +70,31 @@ class TableWriter:
             return cut_lineage(df, name.strip("_"))
         path = self.path(name)
         df.write.parquet(path)
-        self.paths[name] = path
+        self.paths[name] = [path]
         return self.spark.read.parquet(path)
 
+    def merge(self, stored: DataFrame | None, source: DataFrame, spec: TableSpec) -> DataFrame:
+        """The table's new version after the upsert of ``source``.
+
+        Only files that hold a key of ``source`` are written anew, with its new rows; the version
+        shares all others with the earlier one. Only the key column of the whole table is read to
+        find them. Files are cut along the key, so that a delivery's rows lie in few.
+        """
+        name, earlier = spec.name, self.earlier.get(spec.name)
+        if stored is None or not earlier:
+            return self(name, upsert(stored, source, spec).repartitionByRange(spec.pk))
+        files = self.spark.read.schema(spec.schema).parquet(*earlier).select(spec.pk, "_metadata.file_path", "_metadata.file_size")
+        files = files.join(source.select(spec.pk, F.lit(True).alias("changes")), spec.pk, "left").groupBy("file_path")
+        files = {unquote(r.file_path): r for r in files.agg(F.max("file_size").alias("size"), F.max("changes").alias("changes")).collect()}
+        small = [f for f, r in files.items() if r["size"] < SMALL_BYTES]
+        changed = {f for f, r in files.items() if r.changes} | (set(small) if len(small) >= MANY else set())
+        same = sorted(set(files) - changed)
+        if changed or not source.isEmpty():
+            part = self.spark.read.schema(spec.schema).parquet(*sorted(changed)) if changed else None
+            self(name, upsert(part, source, spec).repartitionByRange(spec.pk))
+        self.paths[name] = [*same, *self.paths.get(name, [])] or earlier
+        return self.spark.read.schema(spec.schema).parquet(*self.paths[name])
+
 
 def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared checkpoint folder and
@@ -85,13 +126,13 @@ def prepared_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, created boolean, columns array<string>, n_rows bigint")
 
 
-def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create, under ``root``, an empty Parquet table for each of the eight target tables
-    that does not exist yet; existing tables are left alone. Returns name -> path."""
+def create_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, str]:
+    """Create, under ``root``, an empty Parquet table for each of the eight target tables (or those
+    of ``names``) that does not exist yet; existing tables are left alone. Returns name -> path."""
     from matricula.spec import LOAD_ORDER, TABLES
 
     paths = {}
-    for name in LOAD_ORDER:
+    for name in LOAD_ORDER if names is None else names:
         path = f"{root.rstrip('/')}/{name}"
         if read_existing(spark, path) is None:
             spark.createDataFrame([], TABLES[name].schema).write.parquet(path)

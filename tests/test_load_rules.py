@@ -187,7 +187,7 @@ def test_runs_chain_through_their_manifests(spark, tmp_path):
     first_dir, second_dir = str(tmp_path / "run1"), str(tmp_path / "run2")
     write_load(spark, S.sheets(spark, rows), first_dir)
     current, paths = read_run(spark, first_dir)
-    assert current["inscriptions"].count() == 2 and paths["inscriptions"].endswith("run1/inscriptions")
+    assert current["inscriptions"].count() == 2 and paths["inscriptions"] == [f"{first_dir}/inscriptions"]
     more = rows + [S.student("S3", code_inscription="E3")]
     write_load(spark, S.sheets(spark, more, inst_rows=[("I1", None, "Public")]), second_dir, current, paths)
     after, after_paths = read_run(spark, second_dir)

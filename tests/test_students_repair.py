@@ -140,10 +140,11 @@ def test_retracted_workbook_leaves_the_rest_as_if_it_never_came(spark):
 def test_workbooks_with_missing_or_colliding_columns_are_reported(spark):
     whole = [c.upper().replace("_", " ") for c in ENROLMENT_REQUIRED]
     headers = spark.createDataFrame([
-        ("good.xlsx", whole), ("alias.xlsx", [*whole, "ID Parcours Caractere"]), ("twice.xlsx", [*whole, "nom"]),
-        ("short.xlsx", whole[1:]), ("inst.xlsx", list(INSTITUTION_CELLS[1:])), ("unlisted.xlsx", whole)], "src_file string, headers array<string>")
-    kinds = [(f"{n}.xlsx", "inscriptions") for n in ("good", "alias", "twice", "short")] + [("inst.xlsx", "institutions")]
+        ("good.xlsx", whole, None), ("alias.xlsx", [*whole, "ID Parcours Caractere"], None), ("twice.xlsx", [*whole, "nom"], None),
+        ("short.xlsx", whole[1:], None), ("inst.xlsx", list(INSTITUTION_CELLS[1:]), None), ("unlisted.xlsx", whole, None),
+        ("broken.xlsx", None, "BadZipFile")], "src_file string, headers array<string>, damage string")
+    kinds = [(f"{n}.xlsx", "inscriptions") for n in ("good", "alias", "twice", "short", "broken")] + [("inst.xlsx", "institutions")]
     found = workbook_faults(headers, spark.createDataFrame(kinds, "src_file string, sheet_kind string"))
     assert {r.src_file: (r.missing, r.collisions) for r in found.collect()} == {
         "twice.xlsx": ([], ["nom"]), "short.xlsx": ([ENROLMENT_REQUIRED[0]], []),
-        "inst.xlsx": ([INSTITUTION_CELLS[0]], []), "unlisted.xlsx": ([], [])}
+        "inst.xlsx": ([INSTITUTION_CELLS[0]], []), "unlisted.xlsx": ([], []), "broken.xlsx": ([], [])}
