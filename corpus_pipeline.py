@@ -29,22 +29,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality.score(model, F.col("text")) >= 0.5)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(row, doc): whole rows with a written key of their own, since ids may repeat or be null."""
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "keyed-documents")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: one with the smallest id, or without an id if none
-    has one. Rows are told apart by a written key of their own."""
-    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    found = simhash.near_duplicates(rows, "_row", shingle=3, distance=3).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row"))["_row"]
-    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
-    copies = found.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    has one."""
+    rows = keyed(docs)
+    found = simhash.near_duplicates(rows.select("row", "doc.text"), "row", shingle=3, distance=3).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row"))["row"]
+    kept = found.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
+    copies = found.join(kept, "row", "left_anti").select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    plan = mixing.mix(docs, mixing.word_count(F.col("text"))).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    rows = keyed(docs)
+    plan = mixing.mix(rows.select("row", "doc.source", "doc.text"), mixing.word_count(F.col("text")), "row")
+    taken = rows.join(plan.where("copies > 0").select(F.col("doc_id").alias("row"), "copies"), "row")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
