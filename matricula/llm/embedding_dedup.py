@@ -78,16 +78,19 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "
     without a label, link with nothing; nor do vectors of different lengths. Equal vectors of a
     label count once in the products, with their number. The rest of a label is dealt into
     parts of about ``TILE`` vectors, and a task compares each pair of parts; it returns counts and
-    spanning links, never all pairs. Ids are whole numbers; rows that share one share results.
+    spanning links, never all pairs. Ids are whole numbers. They may repeat, also under several labels;
+    a row without one counts as a partner, and its class has the smallest id of the others, if any.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    valid = F.coalesce(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    valid = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = cut_lineage(rows.withColumn("vector", F.when(valid, F.transform("vector", lambda x: x + 0.0))), "vectors")
     usable = rows.where("vector IS NOT NULL")
-    distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = cut_lineage(distinct.withColumn("size", F.size("vector")), "distinct-vectors")
+    distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Distinct vectors have keys of their own, written with them.
+    distinct = distinct.withColumns({"size": F.size("vector"), "id": F.monotonically_increasing_id()})
+    distinct = cut_lineage(distinct, "distinct-vectors")
     parts = distinct.groupBy("label", "size").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
     dealt = distinct.join(parts, ["label", "size"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
@@ -98,9 +101,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "
     found = cut_lineage(tiles.applyInArrow(_tile(threshold), "id long, root long, links long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = component_labels(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
-    components = components.withColumnRenamed("label", "component_id")
-    known = distinct.join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left").select(
-        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    known = distinct.join(links, "id", "left").join(components.withColumnRenamed("label", "class"), F.col("id") == F.col("node"), "left").select(
+        "label", "vector", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("class", "id").alias("class"))
+    known = cut_lineage(known, "vector-classes")
+    known = known.join(known.groupBy("class").agg(F.min("first_id").alias("component_id")), "class")
     linked = usable.join(known, ["label", "vector"]).select("vec_id", "n_links", "component_id")
     return linked.unionByName(rows.where("vector IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
 

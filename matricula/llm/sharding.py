@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from matricula.operators.ordering import running_totals
 
 
-def shard_by_size(rows: DataFrame, shards: int, group: str, key: str, size: str, whole: float = 0.01) -> DataFrame:
+def shard_by_size(rows: DataFrame, shards: int, group: str, key: str, size: str, tolerance: float = 0.05) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     Rows are laid in a line by (``group``, ``key``), and the line is cut at equal shares of
-    all ``size``; a row goes where its middle lies. A group that a cut would split stays whole
-    in the shard of its middle if it holds at most ``whole`` of a shard; larger ones are cut,
-    or sizes couldn't be near equal. At most ``shards`` - 1 such groups come to the driver.
+    all ``size``, or at the nearer end of a group that lies there. So groups stay whole, and a shard's
+    size differs from its share by ``tolerance`` of that share at most, and half a row at each end. Only
+    a group larger than that by itself is cut where the equal shares end; a row goes where its middle
+    lies. At most ``shards`` - 1 groups come to the driver.
     Null sizes count 0; rows equal in group and key may swap slots. No rows give no rows.
     """
     line = running_totals(rows, [group, key], _start=size, _place=F.lit(1))
@@ -25,7 +26,7 @@ def shard_by_size(rows: DataFrame, shards: int, group: str, key: str, size: str,
         return F.least(F.greatest(F.floor(middle / target), F.lit(0)), F.lit(shards - 1)).cast("int")
 
     spans = line.groupBy(group).agg(F.min("_start").alias("a"), F.max(F.col("_start") + F.coalesce(size, F.lit(0))).alias("b"))
-    split = spans.where((F.floor(F.col("a") / target) != F.floor((F.col("b") - 1) / target)) & (F.col("b") - F.col("a") <= whole * target))
+    split = spans.where((F.floor(F.col("a") / target) != F.floor((F.col("b") - 1) / target)) & (F.col("b") - F.col("a") <= tolerance * target))
     kept = {r[0]: r[1] for r in split.select(group, shard_at((F.col("a") + F.col("b")) / 2)).collect()}
     shard = shard_at(F.col("_start") + F.coalesce(size, F.lit(0)) / 2)
     for value, home in kept.items():

@@ -178,15 +178,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     reachable through fingerprints within ``distance`` bits.
 
     Ids are whole numbers. Equal fingerprints count once in the join, so copies cost nothing.
-    Repeated rows each get the same result; a null id keeps its fingerprint and gets the
-    class's smallest id, or null if it has none.
+    Repeated rows each get the same result. A row without an id links like any other and gets the
+    class's smallest id, or null if the class has none.
     """
     ship_package(docs.sparkSession)
     prints = cut_lineage(docs.select(F.col(doc_id).cast("long").alias("doc_id"), fingerprint(F.col(text), shingle).alias("fp")), "fingerprints")
-    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    labels = component_labels(near_links(distinct.where("id IS NOT NULL"), distance))
-    classes = distinct.join(labels, F.col("id") == F.col("node"), "left").select("fp", F.coalesce("label", "id").alias("component_id"))
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    labels = component_labels(near_links(distinct.select("fp", F.col("fp").alias("id")), distance))
+    classes = distinct.join(labels, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("label", "fp").alias("class"))
+    classes = cut_lineage(classes, "fingerprint-classes")
+    first = classes.groupBy("class").agg(F.min("first_id").alias("component_id"))
+    return prints.join(classes.join(first, "class").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def document_duplicates(spark, sf_dir: str) -> DataFrame:

@@ -83,3 +83,24 @@ def test_error_bounds_hold():
     for t in (0.2, 0.5, 0.9):
         i, j = embedding_dedup.linked_pairs(a, a, t)
         assert {*zip(i, j)} == {*map(tuple, np.argwhere(a @ a.T >= t))}
+
+
+def test_links_through_rows_without_an_id_hold(spark):
+    """Two fingerprints four bits apart, linked by one that only a row without an id has."""
+    import pytest
+
+    prints = {"a": 0b1111, "b": 0b0011, "c": 0b0000, "d": 1 << 40 | 0xFFFF00}
+    docs = spark.createDataFrame([(7, "a"), (None, "b"), (5, "c"), (None, "d"), (7, "d")], "doc_id long, text string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "fingerprint", lambda text, shingle: F.create_map(*[F.lit(x) for kv in prints.items() for x in kv])[text].cast("long"))
+        found = simhash.near_duplicates(docs).collect()
+    assert sorted((r.fp, r.component_id) for r in found) == [(0, 5), (3, 5), (15, 5), (prints["d"], 7), (prints["d"], 7)]
+
+
+def test_vectors_with_repeated_or_missing_ids(spark):
+    """An id under two labels joins neither; a vector without an id is a partner."""
+    x, y = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    near_x, near_y = [1.0, 0.1, 0.0], [0.1, 1.0, 0.0]
+    rows = [(1, x, 0), (9, near_x, 0), (1, y, 1), (4, near_y, 1), (None, [0.1, 1.0, 0.1], 1), (None, x, 2)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, 1, 1), (9, 1, 1), (1, 2, 1), (4, 2, 1), (None, 2, 1), (None, 0, None)], key=str)

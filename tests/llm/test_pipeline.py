@@ -38,3 +38,15 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
+
+
+def test_mix_keeps_its_budget_when_ids_repeat_or_are_missing(spark):
+    """Made-up documents, with columns named like the stages' own."""
+    rows = [(None if i % 2 else 1, "five words are in it", f"s{i % 2}", i, "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, copies string")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and abs(mixed.count() - 450) <= 1
+    assert max(r["count"] for r in mixed.groupBy("row").count().collect()) == 2
+    for stage in (corpus_pipeline.mixed_sources, corpus_pipeline.without_near_copies):
+        assert stage(spark, docs.where("false"), "").count() == 0
+    assert corpus_pipeline.without_near_copies(spark, docs, "").columns == docs.columns

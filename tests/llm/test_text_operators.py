@@ -126,7 +126,7 @@ def test_shards_are_contiguous_and_even(spark, no_docs):
     rng = random.Random(8)
     rows = [(i, rng.choice([None, 1, 5, 40]), rng.choice(["hot", *map(str, range(150))]) if i % 3 else "hot") for i in range(900)]
     table = spark.createDataFrame(rows, "key long, size long, copies string")
-    found = sharding.shard_by_size(table, 7, "copies", "key", "size").collect()
+    found = sharding.shard_by_size(table, 7, "copies", "key", "size", tolerance=0.01).collect()
     line = sorted(found, key=lambda r: (r.shard, r.slot))
     assert [(r.copies, r.key) for r in line] == sorted((r[2], r[0]) for r in rows)
     by_shard = defaultdict(list)
@@ -139,6 +139,19 @@ def test_shards_are_contiguous_and_even(spark, no_docs):
     assert sharding.shard_by_size(table.where("false"), 7, "copies", "key", "size").count() == 0
 
 
+def test_groups_stay_whole_within_the_tolerance(spark):
+    """Groups of 4 to 5% of a shard stay together, one of two shards doesn't; sizes keep to 5%."""
+    rows = [(i, 10, f"{i // 20:03}") for i in range(1800)] + [(1800 + i, 10, "hot") for i in range(800)]
+    table = spark.createDataFrame(rows, "key long, size long, copies string")
+    found = sharding.shard_by_size(table, 6, "copies", "key", "size").collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for r in found:
+        shards[r.copies].add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(shards.pop("hot")) > 1 and all(len(s) == 1 for s in shards.values())
+    assert len(sizes) == 6 and all(abs(s - 26000 / 6) <= 0.05 * 26000 / 6 + 10 for s in sizes.values())
+
+
 def filled(sizes: dict, weights=(3, 1, 2), share=1.5):
     """Targets by sharing out again and again."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
