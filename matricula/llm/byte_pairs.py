@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,12 @@ from tokenizers import Tokenizer
 
 from matricula.session import ship_package
 
-#: Longer words are encoded anew each time they come up.
-CACHED_CHARS = 64
+#: Words whose ids a process keeps, and their length at most; others are encoded anew each time.
+CACHED_WORDS, CACHED_CHARS = 1 << 19, 64
 #: Characters of a text that are split into words at once, up to the next space.
 PART_CHARS = 1 << 20
+#: Children of a tree's node. Most words have no more letters than that.
+CHILDREN = 16
 _NONE = 1 << 62
 
 
@@ -43,34 +46,31 @@ def merged(symbols: list[int], ranks: dict[tuple[int, int], int], made: list[int
     if n < 2:
         return symbols
     out, after, before = list(symbols), list(range(1, n + 1)), list(range(-1, n - 1))
-    width = 1 << (n - 1).bit_length()
     # A leaf is the rank of the pair that begins there, then its place, as one number.
-    level = [_NONE if (r := ranks.get(pair)) is None else r * width + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
-    level += [_NONE] * (width - n + 1)
-    levels = [level]
-    while len(level) > 1:
-        level = list(map(min, level[::2], level[1::2]))
-        levels.append(level)
-    tree = [_NONE, *chain.from_iterable(reversed(levels))]
-    while tree[1] != _NONE:
-        rank, i = divmod(tree[1], width)
+    leaves = [_NONE if (r := ranks.get(pair)) is None else r * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
+    levels = [[*leaves, _NONE]]
+    while len(levels) < 2 or len(levels[-1]) > 1:
+        levels.append([min(levels[-1][i : i + CHILDREN]) for i in range(0, len(levels[-1]), CHILDREN)])
+    leaves, root, steps = levels[0], levels[-1], [*pairwise(levels)]
+    while root[0] != _NONE:
+        rank, i = divmod(root[0], n)
         gone, earlier = after[i], before[i]
         later = after[i] = after[gone]
-        out[i], out[gone] = made[rank], -1
-        changed = [(gone, None), (i, ranks.get((out[i], out[later])) if later < n else None)]
+        out[i], leaves[gone], leaves[i] = made[rank], _NONE, _NONE
         if later < n:
             before[later] = i
+            if (rank := ranks.get((out[i], out[later]))) is not None:
+                leaves[i] = rank * n + i
+        changed = {i, gone}
         if earlier >= 0:
-            changed.append((earlier, ranks.get((out[earlier], out[i]))))
-        for place, r in changed:
-            least, at = _NONE if r is None else r * width + place, width + place
-            while tree[at] != least:
-                tree[at] = least
-                if at == 1:
-                    break
-                other = tree[at ^ 1]
-                least = least if least < other else other
-                at >>= 1
+            rank = ranks.get((out[earlier], out[i]))
+            leaves[earlier] = _NONE if rank is None else rank * n + earlier
+            changed.add(earlier)
+        out[gone] = -1
+        for below, above in steps:
+            changed = {at // CHILDREN for at in changed}
+            for at in changed:
+                above[at] = min(below[at * CHILDREN : (at + 1) * CHILDREN])
     return [s for s in out if s >= 0]
 
 
@@ -90,9 +90,8 @@ class WordEncoder:
     def __init__(self, path: str):
         spec = _read(path)
         model = spec["model"]
-        self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        ids = self.vocabulary
+        ids, end = model["vocab"], model["end_of_word_suffix"]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.made = [ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -103,16 +102,17 @@ class WordEncoder:
         # Bytes as the vocabulary writes them: printable ones as themselves, the others from 256 on.
         shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
         hidden = [b for b in range(256) if b not in shown]
-        self.written = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        written = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.inner, self.last = [ids[written[b]] for b in range(256)], [ids[written[b] + end] for b in range(256)]
         self.alike: set[str] = set()
         self.unlike: set[str] = set()
-        self.cached = lru_cache(maxsize=1 << 17)(self.encode_word)
+        self.cached = lru_cache(maxsize=CACHED_WORDS)(self.encode_word)
 
     def encode_word(self, word: str) -> bytes:
         """The ids of a word as little-endian unsigned 32-bit integers."""
-        letters = [self.written[b] for b in word.encode()]
-        letters[-1] += self.end
-        return np.array(merged([self.vocabulary[x] for x in letters], self.ranks, self.made), "<u4").tobytes()
+        letters = word.encode()
+        ids = merged([*map(self.inner.__getitem__, letters[:-1]), self.last[letters[-1]]], self.ranks, self.made)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _split(self, text: str) -> list[str]:
         return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
