@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matricula.functions.text import normalize_key
 from matricula.functions.unicode import nfc_lower
 from matricula.operators.components import connected_components
 from matricula.plans import duck as _d
@@ -24,13 +25,14 @@ from matricula.spec import INSCRIPTIONS, STUDENT_ATTRIBUTES
 TRAITS = ("birth_year", "sexe", "nationalite", "bacc_serie")
 
 
-def student_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Which details of every student were on file from when to when, as workbooks arrived.
+def details_on_file(sheet: DataFrame) -> DataFrame:
+    """(code_etudiant, valid_from, then the details): what was known of every student once each of the
+    deliveries with rows of theirs had arrived.
 
     A detail keeps its last value that isn't missing. Rows are first reduced to one per student
-    and arrival, so the windows hold as many rows as a student has arrivals.
+    and arrival, so that windows over a student hold as many rows as there were arrivals.
     """
-    rows = student_rows(stage_enrolments(read_sheet(spark, folder, "enrolment_sheet"))).where("code_etudiant IS NOT NULL")
+    rows = student_rows(stage_enrolments(sheet)).where("code_etudiant IS NOT NULL")
 
     def given(c: str) -> Column:
         return F.col(c).isNotNull() & (F.col(c).cast("string") != "")
@@ -38,7 +40,13 @@ def student_versions(spark: SparkSession, folder: str) -> DataFrame:
     newest = [F.max_by(c, F.when(given(c), F.col("_order"))).alias(c) for c in STUDENT_ATTRIBUTES]
     arrivals = rows.groupBy("code_etudiant", F.col("_order.received_at").alias("valid_from")).agg(*newest)
     order = Window.partitionBy("code_etudiant").orderBy("valid_from")
-    on_file = arrivals.select("code_etudiant", "valid_from", *[F.last(c, ignorenulls=True).over(order).alias(c) for c in STUDENT_ATTRIBUTES])
+    return arrivals.select("code_etudiant", "valid_from", *[F.last(c, ignorenulls=True).over(order).alias(c) for c in STUDENT_ATTRIBUTES])
+
+
+def student_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which details of every student were on file from when to when, as workbooks arrived."""
+    on_file = details_on_file(read_sheet(spark, folder, "enrolment_sheet"))
+    order = Window.partitionBy("code_etudiant").orderBy("valid_from")
     details = F.struct(*STUDENT_ATTRIBUTES)
     before = on_file.withColumns({"_before": F.lag(details).over(order), "_first": F.row_number().over(order) == 1})
     changes = before.where(F.col("_first") | ~F.col("_before").eqNullSafe(details))
@@ -46,6 +54,31 @@ def student_versions(spark: SparkSession, folder: str) -> DataFrame:
         "code_etudiant", F.row_number().over(order).alias("version"), "valid_from", F.lead("valid_from").over(order).alias("valid_to"), *STUDENT_ATTRIBUTES)
 
 
+def details_at_delivery(sheet: DataFrame) -> DataFrame:
+    """Each enrolment code with its student's details as known when it was first delivered, and in
+    ``changed_since`` the names of those that differ from the latest ones; for reissuing documents.
+
+    An enrolment's first row is one of the student's rows of that arrival. So what was known then is
+    found by equality of student and arrival, and the join needs no search for the nearest time.
+    Enrolments whose first row names no student are left out.
+    """
+    on_file = details_on_file(sheet)
+    latest = Window.partitionBy("code_etudiant").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changed = [F.when(~F.col(c).eqNullSafe(F.last(c).over(latest)), F.lit(c)) for c in sorted(STUDENT_ATTRIBUTES)]
+    on_file = on_file.withColumn("changed_since", F.array_compact(F.array(*changed)))
+    first = F.min(F.struct("received_at", "src_file", "src_row", normalize_key("code_etudiant").alias("code_etudiant")))
+    sent = sheet.groupBy(normalize_key("code_inscription").alias("code_inscription")).agg(first.alias("first"))
+    sent = sent.where("code_inscription IS NOT NULL AND first.code_etudiant IS NOT NULL")
+    sent = sent.select("code_inscription", "first.code_etudiant", F.col("first.received_at").alias("delivered_at"))
+    found = sent.join(on_file.withColumnRenamed("valid_from", "delivered_at"), ["code_etudiant", "delivered_at"])
+    return found.select("code_inscription", "code_etudiant", "delivered_at", *STUDENT_ATTRIBUTES, "changed_since")
+
+
+def enrolment_details_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Details of the student as known at delivery, for every enrolment of the folder's sheet."""
+    return details_at_delivery(read_sheet(spark, folder, "enrolment_sheet"))
+
+
 def merge_duplicate_students(spark: SparkSession, folder: str) -> DataFrame:
     """The stored enrolments after students registered under several codes became one.
 
