@@ -96,12 +96,13 @@ class TableWriter:
         return self.spark.read.schema(spec.schema).parquet(*self.paths[name])
 
 
-def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "cut", compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared checkpoint folder and
-    continue from the written copy (one job; executors lost later recompute nothing)."""
+    continue from the written copy (one job; executors lost later recompute nothing).
+    ``compression`` is a Parquet codec, the session's own if none is given."""
     spark = df.sparkSession
     path = f"{new_run_dir(spark, name)}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
