@@ -30,8 +30,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """(row, doc): whole rows with a written key of their own, since ids may repeat or be null."""
-    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "keyed-documents")
+    """(row, doc): whole rows with a written key of their own, since ids may repeat or be null. Whole
+    texts are written once more for it, so they are compressed well."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    return cut_lineage(rows, "keyed-documents", compression="zstd")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
