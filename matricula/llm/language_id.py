@@ -24,6 +24,8 @@ from matricula.sinks.store import cut_lineage
 UNDETERMINED = "und"
 #: A text whose second-nearest codeword is nearer than this, relative to the nearest, is ambiguous.
 AMBIGUOUS_GAP = 0.15
+#: Trigrams weighed at a time; longer texts are added up in pieces, so that memory doesn't follow them.
+PIECE = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -59,10 +61,20 @@ class LanguageModel:
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The mean weight of each text's trigrams, for each bit."""
-        data, at = flat(padded(texts))
-        cuts = spans(at)
-        sums = np.add.reduceat(self.weights[trigrams(_LOWER[data])], cuts, axis=0)[::2]
-        return sums / (np.diff(at) - 2)[:, None]
+        means = np.empty((len(texts), self.weights.shape[1]))
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        long = np.flatnonzero(sizes > PIECE)
+        for i in long:
+            data = flat(padded(texts.slice(i, 1)))[0]
+            pieces = (trigrams(_LOWER[data[a : a + PIECE + 2]]) for a in range(0, len(data) - 2, PIECE))
+            means[i] = sum(self.weights[p].sum(0, dtype=float) for p in pieces) / (len(data) - 2)
+        short, done = np.flatnonzero(sizes <= PIECE), 0
+        for some in slices(texts.take(pa.array(short)), PIECE):
+            data, at = flat(padded(some))
+            sums = np.add.reduceat(self.weights[trigrams(_LOWER[data])], spans(at), axis=0)[::2]
+            means[short[done : done + len(some)]] = sums / (np.diff(at) - 2)[:, None]
+            done += len(some)
+        return means
 
     def losses(self, texts: pa.Array) -> np.ndarray:
         """Trust-weighted logistic loss of each text (row) against each language (column)."""

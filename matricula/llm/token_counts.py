@@ -1,33 +1,36 @@
 """Token counts that follow edits without encoding the whole text again.
 
-A text is cut into leaves at gaps between words, where no token can cross. A segment tree over
-the leaves holds characters and tokens of each subtree. An edit finds its leaves by characters,
-encodes only these, and updates the sums above them.
+A text is cut into leaves where letters, digits, signs and white space meet, which no token
+crosses. A segment tree over the leaves holds characters and tokens of each subtree. An edit finds
+its leaves by characters, encodes only these, and updates the sums above them.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matricula.llm.tokens import default_vocabulary, encoder
 
 LEAF = 512
-#: One space between word characters always begins a piece of its own, whatever lies further off.
-GAP = re.compile(r"(?<=\w) (?=\w)")
+#: Borders that depend on the characters at both sides alone. White space before a word or sign may belong to it,
+#: and so may letters behind an apostrophe, so these aren't among them.
+BORDER = regex.compile(
+    r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\p{White_Space}\p{L}\p{N}'])(?=[\p{White_Space}\p{L}\p{N}])|(?<=')(?=\p{White_Space})")
 TREE = "chars array<int>, tokens array<int>"
 
 
 def leaves(text: str) -> list[str]:
-    """The text in parts of ``LEAF`` characters or a little more; one part if it has no gaps."""
+    """The text in parts of ``LEAF`` characters or a little more; a longer run of letters, of digits or of
+    signs stays whole, since one token can hold any part of it."""
     cuts = [0]
-    while gap := GAP.search(text, cuts[-1] + LEAF):
-        cuts.append(gap.start())
+    while border := BORDER.search(text, cuts[-1] + LEAF):
+        cuts.append(border.start())
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
@@ -54,8 +57,8 @@ def leaf_at(chars: np.ndarray, place: int) -> tuple[int, int]:
 
 def edit(text: str, chars: np.ndarray, tokens: np.ndarray, start: int, length: int, added: str, count) -> tuple[str, np.ndarray, np.ndarray, int]:
     """Replace ``length`` characters from ``start`` by ``added``; the new text, its tree, and how
-    many characters were encoded. A gap depends on the character before and the one behind, so
-    the leaves of two characters before the edit and of the one behind it are done again."""
+    many characters were encoded. A border depends on the characters at both sides, so the leaves
+    just before and behind the edit are done again."""
     start = min(max(start, 0), len(text))
     end = min(start + max(length, 0), len(text))
     first, begin = leaf_at(chars, max(start - 2, 0))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from matricula.llm import language_id, quality
@@ -23,6 +25,32 @@ def test_codewords_are_apart():
         assert apart.min() >= (1 if n == 2 else code.shape[1] // 4), n
 
 
+def test_margins_match_a_sum_over_every_trigram(monkeypatch):
+    """Short texts together, long ones in pieces, and an empty and a missing one."""
+    monkeypatch.setattr(language_id, "PIECE", 100)
+    rng = random.Random(4)
+    weights = np.random.default_rng(4).normal(size=(1 << 16, 5)).astype(np.float32)
+    model = language_id.LanguageModel(("aa",), np.ones((1, 5)), weights, np.ones((1, 5)))
+    texts = ["", None, "É", "x" * 100, "x" * 101, *[made_up(rng, "bb", rng.choice([1, 9, 40, 400])).title() for _ in range(60)]]
+    expected = []
+    for text in texts:
+        data = b" " + (text or "").encode().lower() + b"  "
+        grams = [int.from_bytes(data[i : i + 3], "little") * 0x9E3779B1 % 2**32 >> 16 for i in range(len(data) - 2)]
+        expected.append(np.mean([weights[g].astype(float) for g in grams], axis=0))
+    assert np.allclose(model.margins(pa.array(texts)), expected, atol=1e-5)
+
+
+def test_memory_does_not_follow_a_long_text():
+    codes = language_id.codewords(20)
+    model = language_id.LanguageModel(tuple(map(str, range(20))), codes, np.ones((1 << 16, codes.shape[1]), np.float32), np.ones(codes.shape))
+    text = pa.array(["many words " * 1_900_000])
+    tracemalloc.start()
+    model.losses(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+
+
 def test_language_held_out_accuracy(spark):
     rng = random.Random(1)
     rows = [(i, made_up(rng, lang, rng.randint(5, 60)), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]

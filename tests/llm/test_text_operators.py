@@ -94,10 +94,13 @@ def test_digests_and_neighbours(odd_docs, no_docs, spark):
 def test_edited_counts_match_whole_encoding():
     rng, count = random.Random(7), lambda p: len(encoder(default_vocabulary()).encode_ordinary(p))
 
+    signs = [["a", "bc", " ", " ", "\n", "é", "'s", "1", "  ", "-", "中"], list("中文字符很多，。「」'１2"), list("a1_'(=)\x1c\x85\u3000\u0301\t;s") + ["'ll", "''"]]
+
     def text(n):
-        return "".join(rng.choice(["a", "bc", " ", " ", "\n", "é", "'s", "1", "  ", "-", "中"]) for _ in range(n))
+        return "".join(rng.choices(own, k=n))
 
-    for _ in range(200):
+    for i in range(300):
+        own = signs[i % 3]
         now = text(rng.choice([0, 1, 5, 600, 3000]))
         parts = token_counts.leaves(now)
         chars, tokens = (token_counts.tree_of(np.array([f(p) for p in parts])) for f in (len, count))
@@ -109,6 +112,18 @@ def test_edited_counts_match_whole_encoding():
             assert now == expected and (chars[1], tokens[1]) == (len(now), count(now))
 
 
+def test_small_edits_encode_little_of_texts_without_spaces():
+    """A long Chinese text and long code on one line, both made up."""
+
+    def count(part):
+        return len(encoder(default_vocabulary()).encode_ordinary(part))
+
+    for text in ("今天天气很好，我们去公园散步。" * 700, "if(a[i]==b.c){x+=f(y);}" * 450):
+        trees = (token_counts.tree_of(np.array([f(p) for p in token_counts.leaves(text)])) for f in (len, count))
+        now, chars, tokens, encoded = token_counts.edit(text, *trees, 5000, 1, "好", count)
+        assert encoded < 2000 and (chars[1], tokens[1]) == (len(now), count(now))
+
+
 def test_recount_of_odd_rows(odd_docs, no_docs):
     edits = F.when(F.col("doc_id") != 6, F.array(F.struct(F.lit(2).alias("start"), F.lit(1).alias("length"), F.lit(" new words").alias("added"))))
     for docs, n in ((odd_docs, 12), (no_docs, 0)):
