@@ -1,13 +1,15 @@
-"""Repairing deliveries: workbooks taken back, and unknown track ids matched with known ones."""
+"""Repairing deliveries: workbooks taken back, unknown track ids matched with known ones, and misspelt keys
+mended before a load."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.functions.text import normalize_key
+from matricula.functions.text import WHITESPACE, normalize_key
 from matricula.functions.unicode import nfc_lower
 from matricula.plans.enrolment import stage_enrolments
+from matricula.plans.corrections import known_tracks
 from matricula.plans.load import empty_tables, load_enrolment_tables
 from matricula.session import new_run_dir
 from matricula.sinks.store import TableWriter, cut_lineage
@@ -80,3 +82,58 @@ def track_key_suggestions(spark: SparkSession, folder: str, most: int = 2) -> Da
     best = by_distance.groupBy("missing_key").agg(F.min(F.struct("distance", "candidates")).alias("best"))
     return asked.join(best, "missing_key", "left").select(
         "missing_key", "n_rows", "best.distance", F.coalesce("best.candidates", F.array().cast("array<string>")).alias("candidates"))
+
+
+def repaired_year(year: Column) -> Column:
+    """'2019-2020' for a year written '2019/2020', '2019 - 2020' or '2019-20'; NULL for any other text."""
+    start, end = (F.regexp_extract(year, rf"\A([0-9]{{4}})[{WHITESPACE}]*[-/][{WHITESPACE}]*([0-9]{{4}}|[0-9]{{2}})\z", n) for n in (1, 2))
+    following = F.lpad((start.try_cast("int") + 1).cast("string"), 4, "0")
+    return F.when((end == following) | (end == F.right(following, F.lit(2))), F.concat(start, F.lit("-"), following))
+
+
+def repaired_tracks(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """(id_parcours, track): for each unknown id of ``asked`` the one track of ``known`` (key) that it
+    probably means.
+
+    That is the track spelt alike but for case and Unicode form or, if there is none, but for one character
+    too many or too few. Ids that may mean several tracks are left out.
+    """
+    unknown = asked.where("id_parcours IS NOT NULL").distinct().join(known, F.col("id_parcours") == F.col("key"), "left_anti")
+    unknown = cut_lineage(unknown.withColumn("asked", nfc_lower("id_parcours")), "unknown-tracks")
+    known = cut_lineage(known.withColumn("form", nfc_lower("key")), "known-tracks")
+    longest = (known.agg(F.max(F.char_length("form"))).first()[0] or 0) + 1
+    left = unknown.where(F.char_length("asked") <= longest).withColumn("rest", F.explode(shortened(F.col("asked"), 1)))
+    pairs = left.join(known.withColumn("rest", F.explode(shortened(F.col("form"), 1))), "rest")
+    distance = F.abs(F.char_length("asked") - F.char_length("form"))
+    # Two ids of one length that share a rest differ in more than one character too many or too few.
+    near = pairs.where((F.col("asked") == F.col("form")) | (distance == 1)).groupBy("id_parcours", distance.alias("distance")).agg(
+        F.min("key").alias("track"), F.max("key").alias("last"))
+    best = near.groupBy("id_parcours").agg(F.min(F.struct("distance", "track", "last")).alias("best"))
+    return best.where("best.track = best.last").select("id_parcours", "best.track")
+
+
+def repair_enrolments(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend misspelt academic years and track ids of the enrolment sheet, then load it into empty tables.
+
+    A new run folder gets the tables, the remaining rejects (``_rejects``) and ``repairs``: each mended cell
+    by its place, with its old and new value. Returns the stored enrolments that rest on a repair, and of
+    which columns.
+    """
+    write = TableWriter(spark, new_run_dir(spark, "repaired"))
+    tracks = known_tracks(spark, folder)
+    staged = stage_enrolments(read_sheet(spark, folder, "enrolment_sheet"))
+    mended = repaired_tracks(staged.select("id_parcours"), tracks)
+    old_year = normalize_key("annee_universitaire")
+    staged = staged.join(mended, "id_parcours", "left").withColumn("year", F.nullif(repaired_year(old_year), old_year))
+    changes = {"annee_universitaire": (old_year, F.col("year")), "id_parcours": (F.col("id_parcours"), F.col("track"))}
+    changes = F.array_compact(F.array(*[
+        F.when(new.isNotNull(), F.struct(F.lit(c).alias("column_name"), old.alias("old_value"), new.alias("new_value"))) for c, (old, new) in changes.items()]))
+    repairs = write("repairs", staged.select("_row_id", "src_file", "src_row", F.inline(changes)))
+
+    clean = staged.withColumns({"annee_universitaire": F.coalesce("year", "annee_universitaire"), "id_parcours": F.coalesce("track", "id_parcours")})
+    result = load_enrolment_tables(clean.drop("year", "track"), empty_tables(), tracks, write)
+    rejects = [result.loads[name].rejects() for name in ENROLMENT_STAGE]
+    rejects[0].unionByName(rejects[1]).unionByName(rejects[2]).write.parquet(write.path("_rejects"))
+    repaired = repairs.groupBy("_row_id").agg(F.array_sort(F.collect_set("column_name")).alias("repaired"))
+    stored = result.loads["inscriptions"].rows.where("_status = 'accepted'").withColumn("_row_id", F.col("_order._row_id"))
+    return stored.join(repaired, "_row_id").select(*INSCRIPTIONS.column_names, "repaired")
