@@ -37,6 +37,14 @@ def test_all_pairs_within_the_distance_are_found(spark):
     assert similar_texts(tables[0].where("false"), tables[1]).isEmpty()
 
 
+def test_parts_are_dealt_out_however_small_their_files(spark):
+    """Stored texts look small, but the parts made of them don't fit into one process."""
+    table = spark.createDataFrame([("1", "rakoto jean 2000-02-01"), (None, "rakoto jean 2000-02-02")], "key string, text string")
+    found = similar_texts(table, table)
+    assert {tuple(r) for r in found.collect()} == {("1", "1", 0), (None, None, 0), ("1", None, 1), (None, "1", 1)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_students_without_names_or_birth_date_are_left_out(spark, odd):
     rows = [("A", "RAKOTO", "Jean", "2000-02-01"), ("B", " ", "Jean", "2000-02-01"), ("C", "RAKOTO", None, "2000-02-01"), ("D", "RAKOTO", "Jean", None),
             ("E", "René", "Jean", "2000-02-01")]
