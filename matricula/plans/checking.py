@@ -16,6 +16,7 @@ from matricula.plans.loading import empty_load, staged_sheet
 from matricula.operators.checks import check_not_null as null_columns
 from matricula.operators.dedup import keep_first
 from matricula.plans import duck as _d
+from matricula.sinks.store import cut_lineage
 from matricula.sources.tables import read_sheet, read_table
 from matricula.spec import ANNEES, ETUDIANTS, INSCRIPTIONS
 
@@ -67,8 +68,13 @@ def classify_errors(spark: SparkSession, folder: str) -> DataFrame:
     unique here means an earlier row with another code and the same tuple passes the
     data and foreign-key checks, superseded or not.
     """
-    rows = _enrolment_rows(spark, folder).where(F.col("_status") != "skipped")
-    clean = rows.where((F.size("_data") == 0) & (F.size("_fk") == 0))
+    rows = _enrolment_rows(spark, folder).where(F.col("_status") != "skipped").select("code_inscription", *TUPLE, "_order", "_data", "_fk")
+    rows = rows.withColumn("_hash", F.xxhash64(*TUPLE))
+    # A row that passes and shares its tuple with no other can't fail, and most rows are such.
+    shared = cut_lineage(rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash", F.lit(True).alias("_shared")), "shared-tuples")
+    passes = (F.size("_data") == 0) & (F.size("_fk") == 0)
+    rows = cut_lineage(rows.join(shared, "_hash", "left").where(F.col("_shared") | ~passes).drop("_hash", "_shared"), "rows-to-classify")
+    clean = rows.where(passes)
     first = clean.groupBy(*TUPLE).agg(F.min(F.struct("_order", "code_inscription")).alias("_first"))
     second = (
         clean.join(first, TUPLE)
@@ -87,7 +93,7 @@ def classify_errors(spark: SparkSession, folder: str) -> DataFrame:
             F.when(F.coalesce(earlier_other, F.lit(False)), F.lit("unique")),
         )
     )
-    out = j.select("code_inscription", "src_file", "src_row", failed.alias("failed"))
+    out = j.select("code_inscription", "_order.src_file", "_order.src_row", failed.alias("failed"))
     return out.where(F.size("failed") > 0).withColumn("error_class", F.col("failed")[0])
 
 

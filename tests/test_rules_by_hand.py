@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from matricula.operators.components import connected_components
 from matricula.plans import analytics, checking, loading, upserts
-from matricula.plans.enrolment import enrolment_rows, stage_enrolments
+from matricula.plans.enrolment import enrolment_rows, enrolment_statuses, stage_enrolments
 from matricula.sinks.jdbc import delivery_plan
 from matricula.sinks.store import prepared_tables
 from matricula.sources.tables import read_table
 from matricula.spec import PARCOURS
+from tests import sheets as S
 
 
 def test_history_is_ordered_by_code_before_track(spark):
@@ -91,3 +92,19 @@ def test_missing_tables_are_created_once(spark, tmp_path):
     assert len(first) == 8 and {t for t, r in first.items() if not r.created} == {"parcours"} and first["parcours"].n_rows == 1
     assert "date_creation int" in first["parcours"].columns
     assert not any(r.created for r in prepared_tables(spark, str(tmp_path)).collect())
+
+
+def test_only_enrolments_that_share_a_key_are_compared(spark):
+    rows = [S.student(f"S{i}", code_inscription=f"E{i}") for i in range(40)]
+    rows += [S.student("S1", code_inscription="E1", niveau="L2"), S.student("S2", code_inscription="other")]
+    written = {}
+
+    def materialize(name, df):
+        written[name] = df.checkpoint()
+        return written[name]
+
+    keys = [spark.createDataFrame([(k,) for k in values], "key string") for values in ([f"S{i}" for i in range(40)], ["2020-2021"], ["P1"])]
+    found = enrolment_statuses(stage_enrolments(S.enrolments(spark, rows)), *keys, materialize=materialize)
+    status = [r["_status"] for r in found.orderBy("src_row").collect()]
+    assert status == ["accepted", "superseded"] + ["accepted"] * 39 + ["unique"]
+    assert written["_shared_keys"].count() == 2
