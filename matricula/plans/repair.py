@@ -122,7 +122,8 @@ def repair_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     write = TableWriter(spark, new_run_dir(spark, "repaired"))
     tracks = known_tracks(spark, folder)
     staged = stage_enrolments(read_sheet(spark, folder, "enrolment_sheet"))
-    mended = repaired_tracks(staged.select("id_parcours"), tracks)
+    # Written first, so that Spark knows how few they are and doesn't shuffle the sheet for them.
+    mended = cut_lineage(repaired_tracks(staged.select("id_parcours"), tracks), "repaired-tracks")
     old_year = normalize_key("annee_universitaire")
     staged = staged.join(mended, "id_parcours", "left").withColumn("year", F.nullif(repaired_year(old_year), old_year))
     changes = {"annee_universitaire": (old_year, F.col("year")), "id_parcours": (F.col("id_parcours"), F.col("track"))}
